@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from usagelens.config import DEFAULTS, Params
-from usagelens.plans import cohorts, composition, origins, scoring, tiers
+from usagelens.plans import cohorts, composition, items, origins, quality, scoring, tiers, trends
 from usagelens.sources.tables import (
     COUNTRY_REPORTS,
     ITEM_REPORTS,
     PLATFORM_REGISTRY,
+    REPORT_FILES,
     publish_table,
     read_table,
     table_path,
@@ -204,3 +205,179 @@ def country_origin_comparison(spark: SparkSession, source_dir: str, params: Para
 def focus_peer_country_gap(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Difference between focus and peer country shares."""
     return origins.focus_peer_gap(country_origin_comparison(spark, source_dir, params), params)
+
+
+# Trends ------------------------------------------------------------------
+
+
+def platform_monthly_downloads(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Downloads per platform, metric and month over all item reports."""
+    return trends.platform_monthly_downloads(read_table(spark, source_dir, ITEM_REPORTS))
+
+
+def item_type_monthly_downloads(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Downloads per item type, metric and month over all platforms."""
+    return trends.item_type_monthly_downloads(read_table(spark, source_dir, ITEM_REPORTS))
+
+
+def platform_year_totals(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Yearly downloads per platform and metric, from cells and stated totals."""
+    return trends.platform_year_totals(read_table(spark, source_dir, ITEM_REPORTS))
+
+
+def platform_yoy_growth(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Year-over-year change of each platform's downloads."""
+    return trends.platform_yoy_growth(read_table(spark, source_dir, ITEM_REPORTS), params)
+
+
+def rolling_year_downloads(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Trailing twelve-month downloads per platform and month."""
+    return trends.rolling_year_downloads(read_table(spark, source_dir, ITEM_REPORTS), params)
+
+
+def metric_ratio_by_platform(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Ratio of total to unique item requests per platform and year."""
+    return trends.metric_ratio_by_platform(read_table(spark, source_dir, ITEM_REPORTS))
+
+
+def downloads_by_publication_age(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Downloads by years since publication, per item type."""
+    return trends.downloads_by_publication_age(read_table(spark, source_dir, ITEM_REPORTS), params)
+
+
+def first_download_cohorts(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Items by first download month and their activity afterwards."""
+    return trends.first_download_cohorts(read_table(spark, source_dir, ITEM_REPORTS), params)
+
+
+def country_year_totals(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Downloads per country, year and metric with the country's share."""
+    return trends.country_year_totals(_country_rows(spark, source_dir))
+
+
+def platform_country_concentration(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Concentration of each platform's downloads on few countries."""
+    return trends.platform_country_concentration(_country_rows(spark, source_dir), params)
+
+
+# Items -------------------------------------------------------------------
+
+
+def item_catalog(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """One current descriptive record per item."""
+    return items.item_catalog(read_table(spark, source_dir, ITEM_REPORTS))
+
+
+def item_key_history(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """First and last report year of each key combination of an item."""
+    return items.item_key_history(read_table(spark, source_dir, ITEM_REPORTS))
+
+
+def item_lifetime_downloads(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Total downloads and first and last download month per item."""
+    return items.item_lifetime_downloads(read_table(spark, source_dir, ITEM_REPORTS), params)
+
+
+def never_downloaded_items(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Items listed in the reports but never downloaded."""
+    return items.never_downloaded_items(read_table(spark, source_dir, ITEM_REPORTS))
+
+
+def item_month_gaps(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Empty months after an item's first non-empty month."""
+    return items.item_month_gaps(read_table(spark, source_dir, ITEM_REPORTS))
+
+
+def item_identity_conflicts(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Item ids that carry several key combinations."""
+    return items.item_identity_conflicts(read_table(spark, source_dir, ITEM_REPORTS))
+
+
+def doi_conflicts(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """DOIs carried by more than one item."""
+    return items.doi_conflicts(read_table(spark, source_dir, ITEM_REPORTS))
+
+
+# Data quality ------------------------------------------------------------
+
+
+def header_conformance(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Missing, extra and reordered header labels of each delivered file."""
+    return quality.header_conformance(read_table(spark, source_dir, REPORT_FILES))
+
+
+def month_label_dates(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Month labels of item file headers as dates."""
+    return quality.month_label_dates(read_table(spark, source_dir, REPORT_FILES))
+
+
+def manifest_row_check(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Declared against received row counts per delivered file."""
+    return quality.manifest_row_check(
+        read_table(spark, source_dir, REPORT_FILES),
+        read_table(spark, source_dir, ITEM_REPORTS),
+        read_table(spark, source_dir, COUNTRY_REPORTS),
+    )
+
+
+def orphan_report_rows(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Report rows whose file is missing from the manifest."""
+    return quality.orphan_report_rows(
+        read_table(spark, source_dir, ITEM_REPORTS),
+        read_table(spark, source_dir, COUNTRY_REPORTS),
+        read_table(spark, source_dir, REPORT_FILES),
+    )
+
+
+def resent_file_pairs(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Item files delivered more than once with identical lines."""
+    return quality.resent_file_pairs(read_table(spark, source_dir, ITEM_REPORTS), read_table(spark, source_dir, REPORT_FILES))
+
+
+def repeated_report_lines(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Lines delivered more than once within one file."""
+    return quality.repeated_report_lines(read_table(spark, source_dir, ITEM_REPORTS))
+
+
+def period_total_check(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Lines whose period total disagrees with their month cells."""
+    return quality.period_total_check(read_table(spark, source_dir, ITEM_REPORTS))
+
+
+def publication_year_profile(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Raw publication years and how they read."""
+    return quality.publication_year_profile(read_table(spark, source_dir, ITEM_REPORTS), params)
+
+
+def registry_coverage(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Report platforms missing from the registry, with near matches."""
+    return quality.registry_coverage(
+        read_table(spark, source_dir, ITEM_REPORTS),
+        read_table(spark, source_dir, COUNTRY_REPORTS),
+        read_table(spark, source_dir, PLATFORM_REGISTRY),
+    )
+
+
+def metadata_completeness(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Share of lines with each descriptive field filled."""
+    return quality.metadata_completeness(read_table(spark, source_dir, ITEM_REPORTS))
+
+
+def delivery_lateness(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Lateness of each platform's item files after their report year."""
+    return quality.delivery_lateness(read_table(spark, source_dir, REPORT_FILES), read_table(spark, source_dir, ITEM_REPORTS), params)
+
+
+def late_delivery_impact(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Change of monthly downloads once late files are included."""
+    return quality.late_delivery_impact(read_table(spark, source_dir, ITEM_REPORTS), read_table(spark, source_dir, REPORT_FILES), params)
+
+
+def country_code_anomalies(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Country values that are not two upper-case letters."""
+    return quality.country_code_anomalies(_country_rows(spark, source_dir))
+
+
+def approx_distinct_items(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Sketch-based distinct item counts per platform and year."""
+    return quality.approx_distinct_items(read_table(spark, source_dir, ITEM_REPORTS))
