@@ -9,10 +9,15 @@ transformations can be applied to any DataFrames.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from usagelens.config import DEFAULTS, Params
-from usagelens.plans import cohorts, composition, items, origins, quality, scoring, tiers, trends
+from usagelens.plans import cohorts, composition, ingest, items, merge, origins, quality, scoring, tiers, trends
+from usagelens.sources import csv_reports
+from usagelens.streaming import usage_stream
 from usagelens.sources.tables import (
     COUNTRY_REPORTS,
     ITEM_REPORTS,
@@ -381,3 +386,85 @@ def country_code_anomalies(spark: SparkSession, source_dir: str, params: Params
 def approx_distinct_items(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Sketch-based distinct item counts per platform and year."""
     return quality.approx_distinct_items(read_table(spark, source_dir, ITEM_REPORTS))
+
+
+# Ingestion ---------------------------------------------------------------
+
+
+def ingest_item_reports(
+    spark: SparkSession, source_dir: str, params: Params = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Validate item lines, quarantine bad ones and write the long usage table.
+
+    The usage table is partitioned by report year; the quarantine table sits
+    beside it. Returns the usage table as written.
+    """
+    base = output_dir or table_path(spark, "ingest")
+    good, bad = ingest.split_item_lines(read_table(spark, source_dir, ITEM_REPORTS), read_table(spark, source_dir, REPORT_FILES), params)
+    publish_table(bad, f"{base}/item_quarantine")
+    usage = publish_table(ingest.usage_long(good), f"{base}/item_usage", partition_by=["report_year"])
+    return usage.select(*ingest.USAGE_COLUMNS)
+
+
+def ingest_country_reports(
+    spark: SparkSession, source_dir: str, params: Params = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Validate country lines, quarantine bad ones and write yearly country totals."""
+    base = output_dir or table_path(spark, "ingest")
+    good, bad = ingest.split_country_lines(read_table(spark, source_dir, COUNTRY_REPORTS), read_table(spark, source_dir, REPORT_FILES))
+    publish_table(bad, f"{base}/country_quarantine")
+    totals = publish_table(ingest.country_totals(good), f"{base}/country_totals", partition_by=["report_year"])
+    return totals.select(*ingest.COUNTRY_COLUMNS)
+
+
+def incremental_usage_merge(
+    spark: SparkSession, source_dir: str, params: Params = DEFAULTS, state_dir: str | None = None, runs: int = 3
+) -> DataFrame:
+    """Apply all delivered item files to a usage table in delivery order, in ``runs`` runs.
+
+    Without ``state_dir`` a fresh state folder is used, so the result depends
+    on ``source_dir`` alone; with one, earlier runs are continued.
+    """
+    state = state_dir or table_path(spark, f"usage_merge/state-{uuid.uuid4().hex}")
+    return merge.merge_all(
+        spark, read_table(spark, source_dir, ITEM_REPORTS), read_table(spark, source_dir, REPORT_FILES), state, runs
+    )
+
+
+def usage_stream_ingest(
+    spark: SparkSession, source_dir: str, params: Params = DEFAULTS, work_dir: str | None = None
+) -> DataFrame:
+    """Stream the item report lines and return the up-to-date monthly usage.
+
+    ``work_dir`` holds the checkpoint and the cell table; restarting with the
+    same folder continues where the stream stopped.
+    """
+    base = work_dir or table_path(spark, f"usage_stream/run-{uuid.uuid4().hex}")
+    query = usage_stream.start_usage_stream(
+        spark, source_dir, f"{ITEM_REPORTS}.parquet", f"{base}/cells", f"{base}/checkpoint"
+    )
+    query.awaitTermination()
+    cells = usage_stream.committed_cells(spark, f"{base}/cells")
+    if cells is None:
+        cells = spark.createDataFrame([], "platform string, metric string, item_id string, month date, downloads bigint")
+    return usage_stream.monthly_usage(cells)
+
+
+def csv_report_roundtrip(
+    spark: SparkSession, source_dir: str, params: Params = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Write each delivered item file as CSV with its own header and read the tree back by label."""
+    root = output_dir or table_path(spark, f"csv_roundtrip/run-{uuid.uuid4().hex}")
+    files = read_table(spark, source_dir, REPORT_FILES)
+    csv_reports.write_item_files(read_table(spark, source_dir, ITEM_REPORTS), files, root)
+    rows = csv_reports.read_item_files(spark, root)
+    prefix = root.rstrip("/") + "/"
+    names = files.where(F.col("report_kind") == "items").select(F.col("file_id"), F.col("file_name"), F.col("report_year").alias("_year"))
+    relative = F.expr(f"substring(file_path, instr(file_path, '{prefix.split(':', 1)[-1]}') + {len(prefix.split(':', 1)[-1])})")
+    joined = rows.withColumn("file_name", relative).join(names, "file_name", "left")
+    return joined.select(
+        "file_id",
+        F.coalesce(F.col("file_report_year"), F.col("_year")).alias("report_year"),
+        *csv_reports.TEXT_COLUMNS,
+        *csv_reports.NUMBER_COLUMNS,
+    )

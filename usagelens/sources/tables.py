@@ -5,10 +5,10 @@ Results that must be kept are written as Parquet tables under a shared folder,
 by default the one the session names in ``spark.checkpoint.dir``.
 
 Publishing never deletes anything: each write goes to a fresh version folder,
-and a table's current content is its newest version whose write finished
-(Spark leaves ``_SUCCESS`` only after all tasks committed). A failed or
-interrupted write therefore leaves the table as it was, and a later write
-replaces earlier output for every reader.
+which is marked committed only after Spark finished writing it. A table's
+current content is its newest committed version, so a failed or interrupted
+write leaves the table as it was, and a later write replaces earlier output
+for every reader.
 """
 
 from __future__ import annotations
@@ -47,24 +47,46 @@ def shared_dir(spark: SparkSession) -> str:
     return found.rstrip("/")
 
 
-def _fs(spark: SparkSession, path: str):
+COMMIT_MARKER = "_COMMITTED"
+
+
+def filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[str]:
-    fs, jpath = _fs(spark, table_dir)
+def new_version_dir(table_dir: str) -> str:
+    """A fresh, not yet existing version folder of the table at ``table_dir``."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{table_dir.rstrip('/')}/v-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def commit_version(spark: SparkSession, version_dir: str) -> None:
+    """Mark a completely written version folder as the table's newest content."""
+    fs, jpath = filesystem(spark, f"{version_dir}/{COMMIT_MARKER}")
+    fs.create(jpath, False).close()
+
+
+def committed_folders(spark: SparkSession, parent: str, prefix: str) -> list[tuple[str, str]]:
+    """(name, path) of the committed sub-folders of ``parent`` whose names start with ``prefix``."""
+    fs, jpath = filesystem(spark, parent)
     if not fs.exists(jpath):
         return []
     done = []
     for status in fs.listStatus(jpath):
         p = status.getPath()
-        if status.isDirectory() and p.getName().startswith("v-") and fs.exists(p.suffix("/_SUCCESS")):
-            done.append(p.toString())
+        if status.isDirectory() and p.getName().startswith(prefix) and fs.exists(p.suffix("/" + COMMIT_MARKER)):
+            done.append((p.getName(), p.toString()))
     return sorted(done)
 
 
+def latest_version(spark: SparkSession, table_dir: str) -> str | None:
+    """The newest committed version folder of a table, or None."""
+    done = committed_folders(spark, table_dir, "v-")
+    return done[-1][1] if done else None
+
+
 def publish_table(
     df: DataFrame,
     table_dir: str,
@@ -75,21 +97,19 @@ def publish_table(
     Returns the table as read back from storage, so callers continue from the
     written data and not from the lineage that produced it.
     """
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    version = f"{table_dir.rstrip('/')}/v-{stamp}-{uuid.uuid4().hex[:8]}"
+    version = new_version_dir(table_dir)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version)
+    commit_version(df.sparkSession, version)
     return df.sparkSession.read.parquet(version)
 
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The newest completely written version of a published table, or None."""
-    versions = _versions(spark, table_dir)
-    if not versions:
-        return None
-    return spark.read.parquet(versions[-1])
+    """The newest committed version of a published table, or None."""
+    version = latest_version(spark, table_dir)
+    return spark.read.parquet(version) if version else None
 
 
 def table_path(spark: SparkSession, name: str, base: str | None = None) -> str:
