@@ -19,8 +19,6 @@ from usagelens.functions.columns import four_digit_year, share
 from usagelens.operators.dedup import distinct_lines
 from usagelens.operators.reshape import month_cells, unpivot_months
 
-MONTH = F.expr("INTERVAL 1 MONTH")
-
 
 def line_total(empty_as_zero: bool = True) -> Column:
     """Sum of a line's twelve month cells, empty cells counting as 0."""
@@ -97,7 +95,7 @@ def rolling_year_downloads(item_reports: DataFrame, params: Params = DEFAULTS) -
     skeleton = (
         lines.select("platform")
         .distinct()
-        .select("platform", F.explode(F.sequence(F.lit(start), F.lit(end), MONTH)).alias("month"), F.lit(0).cast("long").alias("downloads"))
+        .select("platform", F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 MONTH"))).alias("month"), F.lit(0).cast("long").alias("downloads"))
     )
     monthly = cells.unionByName(skeleton).groupBy("platform", "month").agg(F.sum("downloads").cast("long").alias("downloads"))
     w = Window.partitionBy("platform").orderBy("month").rowsBetween(-(params.horizon - 1), Window.currentRow)
