@@ -47,6 +47,8 @@ def assert_same(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str) -> None
     got = rows_of(df)
     cols, want = sql_rows(con, sql)
     assert df.columns == cols
-    missing = [r for r in want if r not in set(got)][:3]
-    extra = [r for r in got if r not in set(want)][:3]
-    assert got == want, f"{len(got)} vs {len(want)} rows; only in Spark {extra}; only in SQL {missing}"
+    if got != want:
+        got_set, want_set = set(got), set(want)
+        missing = [r for r in want if r not in got_set][:3]
+        extra = [r for r in got if r not in want_set][:3]
+        raise AssertionError(f"{len(got)} vs {len(want)} rows; only in Spark {extra}; only in SQL {missing}")
