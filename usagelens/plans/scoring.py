@@ -92,8 +92,9 @@ def first_period_by_rows(lines: DataFrame, peers: DataFrame, params: Params = DE
     """First-year score counted by merged rows, as a plain script would.
 
     Every distinct item key (the item columns including the metric, all metrics
-    kept) is a merged row with a cell for each reported month; empty cells are
-    0 in the running total. Rows of one item id are ordered by month, then by
+    kept) is a merged row with a cell for every month of every report year,
+    as when the yearly reports are joined in full; cells of years the key does
+    not appear in are empty, and empty cells are 0 in the running total. Rows of one item id are ordered by month, then by
     the key's first report year, then by the key columns. Rows before the
     running total reaches 1 are dropped, and the ``horizon``-th remaining row
     gives the score. When an id has several keys this row lies earlier than
@@ -109,12 +110,17 @@ def first_period_by_rows(lines: DataFrame, peers: DataFrame, params: Params = DE
     )
     per_key = per_key.where(F.col("month") <= F.lit(params.observed_through))
     # Months of report years a key does not appear in are empty cells of its
-    # merged row; they are generated after each present month, up to the next.
+    # merged row. They are generated per row: the key's first present month
+    # also covers the months from the start of the reports, and every present
+    # month covers those up to the next one.
     by_key = Window.partitionBy(*key).orderBy("month")
     per_key = per_key.withColumn("first_report_year", F.min("report_year").over(Window.partitionBy(*key)))
     per_key = per_key.withColumn("_next", F.lead("month").over(by_key))
+    per_key = per_key.withColumn("_prev", F.lag("month").over(by_key))
+    reports_start = F.make_date(F.lit(min(params.report_years)), F.lit(1), F.lit(1))
+    fill_from = F.when(F.col("_prev").isNull(), F.least(reports_start, F.col("month"))).otherwise(F.col("month"))
     fill_to = F.coalesce(F.add_months(F.col("_next"), -1), F.lit(params.observed_through))
-    dense = per_key.withColumn("_m", F.explode(F.sequence(F.col("month"), fill_to, F.expr("INTERVAL 1 MONTH"))))
+    dense = per_key.withColumn("_m", F.explode(F.sequence(fill_from, fill_to, F.expr("INTERVAL 1 MONTH"))))
     dense = dense.select(
         *[F.col(c) for c in key],
         "first_report_year",
