@@ -83,6 +83,23 @@ def test_title_change_counts_two_merged_rows(spark):
     assert [(r.score, r.end_month) for r in by_months] == [(12, dt.date(2020, 12, 1))]
     by_rows = scoring.first_period_by_rows(lines, cohort, p).collect()
     assert [(r.score, r.end_month, r.n_keys) for r in by_rows] == [(6, dt.date(2020, 6, 1), 2)]
+    diff = scoring.score_unit_differences(
+        scoring.first_year_scores(scoring.item_months(scoring.scoring_lines(lines, cohort, p)), p),
+        scoring.first_period_by_rows(lines, cohort, p),
+    ).collect()
+    assert [tuple(r) for r in diff] == [
+        ("Alpha", "Article", "e1", 12, dt.date(2020, 12, 1), 6, dt.date(2020, 6, 1), 2)
+    ]
+
+
+def test_score_unit_differences_lists_exactly_the_disagreements(spark, data_dir):
+    tables = f"{data_dir}/odd"
+    months = {(r.platform, r.item_type, r.item_id): (r.score, r.end_month) for r in jobs.first_year_downloads(spark, tables, SMALL).collect()}
+    rows = {(r.platform, r.item_type, r.item_id): (r.score, r.end_month) for r in jobs.first_period_usage_by_rows(spark, tables, SMALL).collect()}
+    want = {k for k in months.keys() | rows.keys() if months.get(k, (None, None)) != rows.get(k, (None, None))}
+    got = jobs.score_unit_differences(spark, tables, SMALL).collect()
+    assert len(got) == len(want)
+    assert {(r.platform, r.item_type, r.item_id) for r in got} == want
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

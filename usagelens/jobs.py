@@ -91,6 +91,12 @@ def first_period_usage_by_rows(spark: SparkSession, source_dir: str, params: Par
     return scoring.first_period_by_rows(p.lines, p.cohort, params)
 
 
+def score_unit_differences(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Peer items whose score by merged rows differs from their score by months."""
+    p = _Peers(spark, source_dir, params)
+    return scoring.score_unit_differences(p.scores(), scoring.first_period_by_rows(p.lines, p.cohort, params))
+
+
 # Tiers -------------------------------------------------------------------
 
 

@@ -146,3 +146,44 @@ def first_period_by_rows(lines: DataFrame, peers: DataFrame, params: Params = DE
         F.col("running_total").cast("long").alias("score"),
         F.col("n_keys").cast("long").alias("n_keys"),
     )
+
+
+def score_unit_differences(by_months: DataFrame, by_rows: DataFrame) -> DataFrame:
+    """Items whose score by months and score by merged rows disagree.
+
+    ``by_months`` comes from ``first_year_scores`` and ``by_rows`` from
+    ``first_period_by_rows``. They are matched on platform, item type and id
+    (NULL-safe) with a full join, so an item scored by one unit only is
+    listed too; items where both scores and end months agree are left out.
+    Repeated ids (edited titles, late DOIs, a second metric) are the usual
+    cause. Columns: platform, item_type, item_id, months_score, months_end,
+    rows_score, rows_end, n_keys.
+    """
+    m = by_months.select(
+        F.col("platform").alias("_mp"),
+        F.col("item_type").alias("_mt"),
+        F.col("item_id").alias("_mi"),
+        F.col("score").alias("months_score"),
+        F.col("end_month").alias("months_end"),
+    )
+    r = by_rows.select(
+        F.col("platform").alias("_rp"),
+        F.col("item_type").alias("_rt"),
+        F.col("item_id").alias("_ri"),
+        F.col("score").alias("rows_score"),
+        F.col("end_month").alias("rows_end"),
+        "n_keys",
+    )
+    on = [F.col("_mi") == F.col("_ri"), F.col("_mp").eqNullSafe(F.col("_rp")), F.col("_mt").eqNullSafe(F.col("_rt"))]
+    joined = m.join(r, on, "full")
+    same = F.col("months_score").eqNullSafe(F.col("rows_score")) & F.col("months_end").eqNullSafe(F.col("rows_end"))
+    return joined.where(~same).select(
+        F.coalesce("_mp", "_rp").alias("platform"),
+        F.when(F.col("_mi").isNotNull(), F.col("_mt")).otherwise(F.col("_rt")).alias("item_type"),
+        F.coalesce("_mi", "_ri").alias("item_id"),
+        "months_score",
+        "months_end",
+        "rows_score",
+        "rows_end",
+        "n_keys",
+    )
