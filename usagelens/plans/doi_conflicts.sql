@@ -5,5 +5,5 @@ WITH keyed AS (
 SELECT doi_key,
        count(DISTINCT (platform, item_id)) AS n_items,
        count(DISTINCT doi) AS n_spellings,
-       list_sort(list_distinct(list(platform) FILTER (WHERE platform IS NOT NULL))) AS platforms
+       coalesce(list_sort(list_distinct(list(platform) FILTER (WHERE platform IS NOT NULL))), []::VARCHAR[]) AS platforms
 FROM keyed GROUP BY doi_key HAVING count(DISTINCT (platform, item_id)) > 1
