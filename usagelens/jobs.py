@@ -457,17 +457,19 @@ def usage_stream_ingest(
 
 
 def csv_report_roundtrip(
-    spark: SparkSession, source_dir: str, params: Params = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    params: Params = DEFAULTS,
+    output_dir: str | None = None,
+    rows_per_part: int = csv_reports.ROWS_PER_PART,
 ) -> DataFrame:
     """Write each delivered item file as CSV with its own header and read the tree back by label."""
     root = output_dir or table_path(spark, f"csv_roundtrip/run-{uuid.uuid4().hex}")
     files = read_table(spark, source_dir, REPORT_FILES)
-    csv_reports.write_item_files(read_table(spark, source_dir, ITEM_REPORTS), files, root)
+    csv_reports.write_item_files(read_table(spark, source_dir, ITEM_REPORTS), files, root, rows_per_part)
     rows = csv_reports.read_item_files(spark, root)
-    prefix = root.rstrip("/") + "/"
     names = files.where(F.col("report_kind") == "items").select(F.col("file_id"), F.col("file_name"), F.col("report_year").alias("_year"))
-    relative = F.expr(f"substring(file_path, instr(file_path, '{prefix.split(':', 1)[-1]}') + {len(prefix.split(':', 1)[-1])})")
-    joined = rows.withColumn("file_name", relative).join(names, "file_name", "left")
+    joined = rows.withColumn("file_name", csv_reports.delivered_name(F.col("file_path"), root)).join(names, "file_name", "left")
     return joined.select(
         "file_id",
         F.coalesce(F.col("file_report_year"), F.col("_year")).alias("report_year"),
