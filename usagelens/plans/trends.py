@@ -151,12 +151,9 @@ def first_download_cohorts(item_reports: DataFrame, params: Params = DEFAULTS) -
         .groupBy("platform", "cohort", since.alias("months_since"))
         .agg(F.count(F.lit(1)).cast("long").alias("active"), F.sum("downloads").cast("long").alias("downloads"))
     )
-    sizes = (
-        tagged.select("platform", "item_id", "cohort")
-        .distinct()
-        .groupBy("platform", "cohort")
-        .agg(F.count(F.lit(1)).cast("long").alias("cohort_size"))
-    )
+    # Every item is active in its cohort month, so the cohort size is the
+    # activity at offset 0 and needs no second pass over the items.
+    sizes = activity.where(F.col("months_since") == 0).select("platform", "cohort", F.col("active").alias("cohort_size"))
     span = F.months_between(F.lit(params.observed_through), F.col("cohort")).cast("int")
     offsets = sizes.select("platform", "cohort", "cohort_size", F.explode(F.sequence(F.lit(0), span)).alias("months_since"))
     joined = offsets.join(activity, ["platform", "cohort", "months_since"], "left")
