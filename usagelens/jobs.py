@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.config import DEFAULTS, Params
+from usagelens.operators.joins import fits_broadcast
 from usagelens.plans import cohorts, composition, ingest, items, merge, origins, quality, scoring, tiers, trends
 from usagelens.sources import csv_reports
 from usagelens.streaming import usage_stream
@@ -38,9 +39,12 @@ class _Peers:
         self.registry = read_table(spark, source_dir, PLATFORM_REGISTRY)
         self.lines = cohorts.publication_year_lines(self.items, params)
         self.cohort = cohorts.peer_cohort(self.lines, self.registry, params)
+        # A cohort holds at most one row per registered platform; the registry
+        # does not grow with the reports, and counting it reads only metadata.
+        self.small = fits_broadcast(self.registry.count())
 
     def scoring_lines(self) -> DataFrame:
-        return scoring.scoring_lines(self.lines, self.cohort, self.params)
+        return scoring.scoring_lines(self.lines, self.cohort, self.params, self.small)
 
     def months(self) -> DataFrame:
         return scoring.item_months(self.scoring_lines())
@@ -88,13 +92,13 @@ def monthly_series(spark: SparkSession, source_dir: str, params: Params = DEFAUL
 def first_period_usage_by_rows(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """First-year score taken at the twelfth merged row after the first download."""
     p = _Peers(spark, source_dir, params)
-    return scoring.first_period_by_rows(p.lines, p.cohort, params)
+    return scoring.first_period_by_rows(p.lines, p.cohort, params, p.small)
 
 
 def score_unit_differences(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Peer items whose score by merged rows differs from their score by months."""
     p = _Peers(spark, source_dir, params)
-    return scoring.score_unit_differences(p.scores(), scoring.first_period_by_rows(p.lines, p.cohort, params))
+    return scoring.score_unit_differences(p.scores(), scoring.first_period_by_rows(p.lines, p.cohort, params, p.small))
 
 
 # Tiers -------------------------------------------------------------------
@@ -162,7 +166,7 @@ def _type_mix(p: _Peers) -> DataFrame:
     card = tiers.platform_scorecard(tiers.tier_flags(scores, tiers.type_thresholds(scores), p.params))
     reported = cohorts.reported_cohort(card, p.params)
     common = composition.common_item_types(scores, p.params)
-    return composition.platform_type_mix(scores, reported, common, p.params)
+    return composition.platform_type_mix(scores, reported, common, p.params, p.small)
 
 
 def platform_type_mix(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
@@ -203,14 +207,14 @@ def focus_origins_by_type(
 
 def peer_origins(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Top downloading countries of the peer cohort, theses and other items."""
-    cohort = _Peers(spark, source_dir, params).cohort
-    return origins.peer_origins(_country_rows(spark, source_dir), cohort, params)
+    p = _Peers(spark, source_dir, params)
+    return origins.peer_origins(_country_rows(spark, source_dir), p.cohort, params, p.small)
 
 
 def country_origin_comparison(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Top countries of both focus platforms and of the peers' theses and other items."""
-    cohort = _Peers(spark, source_dir, params).cohort
-    return origins.origin_comparison(_country_rows(spark, source_dir), cohort, params)
+    p = _Peers(spark, source_dir, params)
+    return origins.origin_comparison(_country_rows(spark, source_dir), p.cohort, params, p.small)
 
 
 def focus_peer_country_gap(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:

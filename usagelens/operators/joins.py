@@ -1,12 +1,14 @@
 """Join helpers with NULL-safe key matching.
 
 The small sides joined here (the registry, cohorts, per-type thresholds) are
-aggregates computed inside the same plan. No explicit broadcast hint is given:
-Spark broadcasts a side only when its size is known to be under
-``spark.sql.autoBroadcastJoinThreshold`` (from file statistics, or from the
-finished shuffle stage under adaptive execution) and otherwise falls back to a
-sort-merge join. Counting a side up front would run its whole lineage twice,
-including the deduplication of every report line.
+aggregates computed inside the same plan. A side is broadcast explicitly only
+when the caller proves a bound on its rows that is at most
+``BROADCAST_ROW_LIMIT``, such as a cohort, which can hold no more platforms than
+the registry. Otherwise Spark decides: it broadcasts a side only when its size
+is known to be under ``spark.sql.autoBroadcastJoinThreshold`` (from file
+statistics, or from the finished shuffle stage under adaptive execution) and
+falls back to a sort-merge join, with adaptive skew splitting, beyond it.
+Counting such a side up front would run its whole lineage twice.
 """
 
 from __future__ import annotations
@@ -16,6 +18,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Most key rows ever broadcast to every executor on a proven bound.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def fits_broadcast(bound: int) -> bool:
+    """True when a side proven to hold at most ``bound`` rows may be broadcast."""
+    return bound <= BROADCAST_ROW_LIMIT
+
 
 def _condition(df: DataFrame, other: DataFrame, on: Sequence[str], null_safe: bool):
     if null_safe:
@@ -29,13 +39,18 @@ def keep_keys(
     on: Sequence[str],
     null_safe: bool = False,
     how: str = "left_semi",
+    broadcast: bool = False,
 ) -> DataFrame:
     """Rows of ``df`` whose ``on`` columns occur in ``keys`` (a semi join).
 
     With ``null_safe`` a NULL key matches a NULL key, as a missing item type
     does when it is a group of its own. ``how='left_anti'`` keeps the others.
+    ``broadcast`` ships the keys to every executor, so ``df`` is not shuffled
+    by its key; pass it only when the keys' row count is proven small.
     """
     k = keys.select(*[F.col(c).alias(f"_k_{c}") for c in on]).distinct()
+    if broadcast:
+        k = F.broadcast(k)
     return df.join(k, _condition(df, k, on, null_safe), how)
 
 

@@ -24,9 +24,14 @@ def common_item_types(scores: DataFrame, params: Params = DEFAULTS) -> DataFrame
     )
 
 
-def platform_type_mix(scores: DataFrame, reported: DataFrame, common: DataFrame, params: Params = DEFAULTS) -> DataFrame:
-    """Count and share of each common type among a reported platform's scored items."""
-    kept = keep_keys(scores, reported, ["platform"])
+def platform_type_mix(
+    scores: DataFrame, reported: DataFrame, common: DataFrame, params: Params = DEFAULTS, small_reported: bool = False
+) -> DataFrame:
+    """Count and share of each common type among a reported platform's scored items.
+
+    ``small_reported`` broadcasts the reported cohort (see ``keep_keys``).
+    """
+    kept = keep_keys(scores, reported, ["platform"], broadcast=small_reported)
     kept = keep_keys(kept, common, ["item_type"], null_safe=True)
     counts = kept.groupBy("platform", "item_type").agg(F.count(F.lit(1)).cast("long").alias("n_items"))
     w = Window.partitionBy("platform")

@@ -50,16 +50,16 @@ def _peer_segment(params: Params):
     return F.when(t == params.split_type, F.lit("theses")).when(t.isNotNull(), F.lit("other"))
 
 
-def peer_origins(rows: DataFrame, peers: DataFrame, params: Params = DEFAULTS) -> DataFrame:
+def peer_origins(rows: DataFrame, peers: DataFrame, params: Params = DEFAULTS, small_peers: bool = False) -> DataFrame:
     """Top countries of the peer platforms, for theses and for other item types."""
-    peer_rows = keep_keys(rows.where(F.col("metric") == params.metric), peers, ["platform"])
+    peer_rows = keep_keys(rows.where(F.col("metric") == params.metric), peers, ["platform"], broadcast=small_peers)
     tagged = peer_rows.withColumn("segment", _peer_segment(params)).where(F.col("segment").isNotNull())
     return _ranked_list(tagged, ["segment"], params.top_countries).select(
         "segment", "country", "downloads", "country_rank", "share"
     )
 
 
-def origin_comparison(rows: DataFrame, peers: DataFrame, params: Params = DEFAULTS) -> DataFrame:
+def origin_comparison(rows: DataFrame, peers: DataFrame, params: Params = DEFAULTS, small_peers: bool = False) -> DataFrame:
     """The four top lists of the comparison in one pass over the country rows.
 
     Each row is tagged with every segment it belongs to (a focus platform can
@@ -68,6 +68,8 @@ def origin_comparison(rows: DataFrame, peers: DataFrame, params: Params = DEFAUL
     """
     metric_rows = rows.where(F.col("metric") == params.metric)
     peer_names = peers.select(F.col("platform").alias("_peer"), F.lit(True).alias("_is_peer"))
+    if small_peers:
+        peer_names = F.broadcast(peer_names)
     marked = metric_rows.join(peer_names, F.col("platform") == F.col("_peer"), "left")
     is_peer = F.coalesce(F.col("_is_peer"), F.lit(False))
     t = F.col("item_type")

@@ -23,10 +23,13 @@ from usagelens.operators.reshape import unpivot_months
 ITEM = ("platform", "item_type", "item_id")
 
 
-def scoring_lines(lines: DataFrame, peers: DataFrame, params: Params = DEFAULTS) -> DataFrame:
-    """Lines of the scoring metric on peer platforms that carry an item id."""
+def scoring_lines(lines: DataFrame, peers: DataFrame, params: Params = DEFAULTS, small_peers: bool = False) -> DataFrame:
+    """Lines of the scoring metric on peer platforms that carry an item id.
+
+    ``small_peers`` broadcasts the cohort (see ``keep_keys``).
+    """
     chosen = lines.where((F.col("metric") == params.metric) & F.col("item_id").isNotNull())
-    return keep_keys(chosen, peers, ["platform"])
+    return keep_keys(chosen, peers, ["platform"], broadcast=small_peers)
 
 
 def item_months(lines: DataFrame) -> DataFrame:
@@ -88,7 +91,7 @@ def monthly_series(months: DataFrame, params: Params = DEFAULTS) -> DataFrame:
     )
 
 
-def first_period_by_rows(lines: DataFrame, peers: DataFrame, params: Params = DEFAULTS) -> DataFrame:
+def first_period_by_rows(lines: DataFrame, peers: DataFrame, params: Params = DEFAULTS, small_peers: bool = False) -> DataFrame:
     """First-year score counted by merged rows, as a plain script would.
 
     Every distinct item key (the item columns including the metric, all metrics
@@ -102,7 +105,7 @@ def first_period_by_rows(lines: DataFrame, peers: DataFrame, params: Params = DE
 
     Columns: item_id, platform, item_type, metric, end_month, score, n_keys.
     """
-    on_peers = keep_keys(lines.where(F.col("item_id").isNotNull()), peers, ["platform"])
+    on_peers = keep_keys(lines.where(F.col("item_id").isNotNull()), peers, ["platform"], broadcast=small_peers)
     key = ["platform", *ITEM_KEY]
     cells = unpivot_months(on_peers, [*key, "report_year"])
     per_key = cells.groupBy(*key, "month").agg(
