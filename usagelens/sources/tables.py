@@ -35,12 +35,15 @@ def shared_dir(spark: SparkSession) -> str:
     """Folder for kept results and checkpoints, shared by all executors.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    When the session names none, as in a local test session, a fresh folder is
-    created and set as the checkpoint folder.
+    When a local session names none, as in tests, a fresh folder is created
+    and set as the checkpoint folder. A cluster session must name one: a
+    folder on one machine is not shared by the executors.
     """
     sc = spark.sparkContext
     found = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not found:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         found = tempfile.mkdtemp(prefix="usagelens-")
         sc.setCheckpointDir(found)
         found = sc.getCheckpointDir() or found
