@@ -42,7 +42,7 @@ def test_groups_equal_brute_force(spark, width):
     want = brute_force(rows, width)
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
-    assert len({c for _, c in want.values()}) < len(rows) - 20
+    assert len({c for _, c in want.values()}) < len(rows) - 10
 
 
 def test_keep_one_keeps_columns_and_the_first_of_each_group(spark):

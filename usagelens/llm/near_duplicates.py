@@ -59,7 +59,7 @@ def shingle_sets(column: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.nd
 
 
 def sketches(docs: DataFrame, width: int, similarity: float) -> DataFrame:
-    """doc_id, n_shingles, class_key, the full set and its bottom part for the lists, one row per document.
+    """doc_id, n_shingles, n_shared (shingles that other documents hold too), class_key, the full set and its bottom part.
 
     Documents that share nothing of their bottom part carry no set.
     """
@@ -74,7 +74,8 @@ def sketches(docs: DataFrame, width: int, similarity: float) -> DataFrame:
         size = np.bincount(doc, minlength=table.num_rows)
         first = np.concatenate([[0], np.cumsum(size)])
         order = np.lexsort((found, spread, doc))
-        rows = {"doc_id": table["doc_id"], "n_shingles": pa.array(size, pa.int64())}
+        shared = np.bincount(doc, weights=spread > 1, minlength=table.num_rows).astype(np.int64)
+        rows = {"doc_id": table["doc_id"], "n_shingles": pa.array(size, pa.int64()), "n_shared": pa.array(shared)}
         names, sets, bottoms = [], [], []
         for k in range(table.num_rows):
             a, n = first[k], int(size[k])
@@ -92,7 +93,7 @@ def sketches(docs: DataFrame, width: int, similarity: float) -> DataFrame:
         return pa.table(rows)
 
     n = n_ranges(docs)
-    schema = "doc_id long, n_shingles long, class_key binary, shingles array<long>, bottom array<long>"
+    schema = "doc_id long, n_shingles long, n_shared long, class_key binary, shingles array<long>, bottom array<long>"
     return with_totals(in_blocks(docs, n), n, key_counts, use, schema)
 
 
@@ -132,32 +133,35 @@ def link_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> Dat
     found = stored(sketches(docs, width, similarity), "shingle_sets")
     classes = found.where("class_key IS NOT NULL").groupBy("class_key").agg(F.min("doc_id").alias("member"))
     chosen = found.join(classes, "class_key").where("doc_id = member").dropDuplicates(["member"])
-    sets = stored(chosen.select("member", "shingles", "bottom"), "class_sets")
-    lists = sets.select("member", F.size("shingles").alias("size"), F.explode("bottom").alias("shingle"))
-    shared = lists.groupBy("shingle").agg(F.min("member").alias("pivot"), F.max("member").alias("last")).where("pivot < last")
-    lists = checkpointed(lists.join(shared.select("shingle", "pivot"), "shingle"))
-
-    votes = lists.where("pivot < member").groupBy("member", "pivot").count()
-    best = votes.groupBy("member").agg(F.max_by("pivot", F.struct("count", -F.col("pivot"))).alias("a"))
-    stars = checkpointed(confirmed(best.select("a", F.col("member").alias("b")), sets, similarity))
+    sets = stored(chosen.select("member", "n_shingles", "n_shared", "shingles", "bottom"), "class_sets")
+    lists = sets.select("member", "n_shingles", "n_shared", F.size("bottom").alias("weight"), F.posexplode("bottom").alias("place", "shingle"))
+    # What a set can still share from this shingle on, if it shares none of its rarer ones.
+    lists = lists.select("member", "n_shingles", "weight", "shingle", (F.col("n_shared") - F.col("place")).alias("left"))
+    pivots = lists.groupBy("shingle").agg(F.max_by("member", F.struct("weight", -F.col("member"))).alias("pivot"), F.count("*").alias("n"))
+    lists = checkpointed(lists.join(pivots.where("n > 1").drop("n"), "shingle"))
+
+    votes = lists.where("pivot != member").groupBy("member", "pivot").count()
+    best = votes.groupBy("member").agg(F.max_by("pivot", F.struct("count", -F.col("pivot"))).alias("pivot"))
+    pairs = best.select(F.least("member", "pivot").alias("a"), F.greatest("member", "pivot").alias("b")).distinct()
+    stars = checkpointed(confirmed(pairs, sets, similarity))
     joined = components(stars)
 
     placed = lists.join(joined, "member", "left").withColumn("component", F.coalesce("component", "member"))
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_lists = placed.join(mixed.select("shingle"), "shingle")
-    side = lambda s: open_lists.select("shingle", F.col("member").alias(s), F.col("size").alias(f"size_{s}"), F.col("component").alias(f"component_{s}"))
-    near = (F.col("size_a") >= F.col("size_b") * similarity - 1e-9) & (F.col("size_b") >= F.col("size_a") * similarity - 1e-9)
-    pairs = side("a").join(side("b"), "shingle").where((F.col("a") < F.col("b")) & (F.col("component_a") != F.col("component_b")) & near)
-    rest = confirmed(pairs.select("a", "b").distinct(), sets, similarity)
+    kept = ("member", "component", "n_shingles", "left")
+    side = lambda s: open_lists.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in kept])
+    least_overlap = (F.col("n_shingles_a") + F.col("n_shingles_b")) * (similarity / (1 + similarity)) - 1e-6
+    may_link = F.least("left_a", "left_b") >= least_overlap
+    apart = (F.col("member_a") < F.col("member_b")) & (F.col("component_a") != F.col("component_b"))
+    pairs = side("a").join(side("b"), "shingle").where(apart & may_link)
+    rest = confirmed(pairs.select(F.col("member_a").alias("a"), F.col("member_b").alias("b")).distinct(), sets, similarity)
 
     linked = components(stars.union(rest))
     groups = classes.join(linked, "member", "left").select("class_key", F.coalesce("component", "member").alias("component_id"))
-    return found.join(groups, "class_key", "left").select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True)).alias("kept"),
-    )
+    grouped = found.where("class_key IS NOT NULL").join(groups, "class_key").select("doc_id", "n_shingles", "component_id")
+    alone = found.where("class_key IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    return grouped.union(alone).withColumn("kept", F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True)))
 
 
 def keep_one(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
