@@ -11,8 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.llm import (
+    decontamination,
+    language_id,
     language_model,
     near_duplicates,
+    packing,
     quality_rules,
     repeated_bytes,
     repeated_words,
@@ -58,6 +61,11 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def packed_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each piece of each document goes when all are packed into sequences of 4096 tokens."""
+    return packing.pack_documents(read_table(spark, source_dir, "documents"))
+
+
 def repeated_words_removed(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each document keeps when windows of 35 words that stand elsewhere are removed."""
     found = repeated_words.remove_repeats(read_table(spark, source_dir, "documents"))
@@ -77,6 +85,25 @@ def secrets_found(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which benchmark items each document holds, and whether it must be left out of training."""
+    found = decontamination.leaks(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        F.transform("items", lambda x: x["item_id"]).alias("item_ids"),
+        F.array_max(F.transform("items", lambda x: x["similarity"])).alias("similarity"),
+        (F.size("items") > 0).alias("contaminated"),
+    )
+
+
+def predicted_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of each text, learned from three quarters of the labelled documents."""
+    docs = read_table(spark, source_dir, "documents")
+    apart = held_out(F.col("doc_id"), 4)
+    found = language_id.identify(docs, language_id.fit(docs.where(~apart)))
+    return found.select("doc_id", apart.alias("held_out"), "lang_pred", "score")
+
+
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, by pairs of neighbouring words."""
     return near_duplicates.link_groups(read_table(spark, source_dir, "documents"), width=2)

@@ -90,9 +90,9 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def words_of(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
-    """All words of the texts in order; ``lower`` ignores the case of A-Z in hashes."""
-    space = _SPACE[data]
+def words_of(data: np.ndarray, offsets: np.ndarray, lower: bool = False, apart: np.ndarray = _SPACE) -> Words:
+    """All words of the texts in order; ``lower`` ignores the case of A-Z in hashes, ``apart`` marks the bytes between words."""
+    space = apart[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
     solid = ~space
