@@ -32,6 +32,8 @@ from usagelens.llm.sequences import SLICE, Runs, byte_codes, pack, ranges, slidi
 
 #: Length of the grams that name buckets.
 GRAM = 16
+#: Pieces whose suffixes are sorted together, unless one bucket holds more.
+PIECES_AT_ONCE = 20_000
 #: A difference cover modulo 7, and how far each remainder is from the next place of the cover.
 PERIOD, COVER, TO_COVER = 7, (0, 1, 3), np.array([0, 0, 1, 0, 3, 2, 1])
 
@@ -178,9 +180,12 @@ def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
             lengths = sizes + width - 1
             starts = np.cumsum(lengths) - lengths
             covered_from, covered_to, piece = compare(text, starts, sizes, grams, doc, at, width)
-            for r, a, b in zip(rows, [0, *ends[:-1]], ends):
-                mine = (piece >= a) & (piece < b)
-                if mine.any():
+            asker = np.searchsorted(ends, piece, side="right")
+            by_asker = np.argsort(asker, kind="stable")
+            limits = np.searchsorted(asker[by_asker], np.arange(len(rows) + 1))
+            for r, a, b in zip(rows, limits[:-1], limits[1:]):
+                mine = by_asker[a:b]
+                if len(mine):
                     out.append((r["asker"], r["part"], pack(np.concatenate(merged(covered_from[mine], covered_to[mine])))))
         columns = list(zip(*out)) or [[], [], []]
         return pa.table({"asker": pa.array(columns[0], pa.int32()), "part": pa.array(columns[1], pa.int32()), "gone": pa.array(columns[2], pa.binary())})
@@ -219,18 +224,33 @@ def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
 def compare(
     text: np.ndarray, starts: np.ndarray, sizes: np.ndarray, grams: np.ndarray, docs: np.ndarray, at: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Byte ranges to remove because of the pieces of one bucket, and the piece of each range.
+    """Byte ranges to remove because of the pieces of one key range, and the piece of each range.
 
-    Pieces whose gram stands in one piece only have no counterpart and are left out
-    of the sort.
+    The range holds many buckets, one for each gram. They are sorted a few at a time,
+    and a bucket of one piece has nothing to compare.
     """
-    eight = np.ndarray((max(0, len(text) - 7),), dtype=">u8", buffer=text.tobytes(), strides=(1,))
+    eight = np.ndarray((max(0, len(text) - 7),), dtype=">u8", buffer=text, strides=(1,))
     gram = starts + grams
     order, new = equal_runs(eight[gram], eight[gram + 8])
-    several = np.repeat(np.diff(np.append(np.flatnonzero(new), len(order))) > 1, np.diff(np.append(np.flatnonzero(new), len(order))))
-    chosen = np.sort(order[several])
-    first = first_documents(text, starts[chosen], sizes[chosen], grams[chosen], docs[chosen], width)
-    piece = np.repeat(chosen, sizes[chosen])
-    covered = first < docs[piece]
-    place = ranges(at[chosen], sizes[chosen])[covered]
-    return place, place + width, piece[covered]
+    first = np.flatnonzero(new)
+    several = np.diff(np.append(first, len(order))) > 1
+    shared = np.repeat(several, np.diff(np.append(first, len(order))))
+    chosen, edges = order[shared], np.flatnonzero(np.append(new[shared], True))
+    found, at_edge = [], 0
+    while at_edge < len(edges) - 1:
+        to = max(at_edge + 1, int(np.searchsorted(edges, edges[at_edge] + PIECES_AT_ONCE, side="right")) - 1)
+        some = chosen[edges[at_edge] : edges[to]]
+        lengths = sizes[some] + width - 1
+        smallest = first_documents(text[ranges(starts[some], lengths)], np.cumsum(lengths) - lengths, sizes[some], grams[some], docs[some], width)
+        piece = np.repeat(some, sizes[some])
+        covered = smallest < docs[piece]
+        # Neighbouring suffixes become one range.
+        place, piece = ranges(at[some], sizes[some])[covered], piece[covered]
+        begins = np.ones(len(place), dtype=bool)
+        begins[1:] = (place[1:] != place[:-1] + 1) | (piece[1:] != piece[:-1])
+        found.append((np.stack([place[begins], place[np.append(begins[1:], True)] + width]) if len(place) else np.zeros((2, 0), np.int64), piece[begins]))
+        at_edge = to
+    if not found:
+        return (np.zeros(0, np.int64),) * 3
+    bounds = np.concatenate([x for x, _ in found], axis=1)
+    return bounds[0], bounds[1], np.concatenate([x for _, x in found])
