@@ -22,14 +22,19 @@ from usagelens.llm.sequences import pack, pack_sorted, unpack, unpack_sorted
 KeyCounts = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 
 
-def n_ranges(df: DataFrame) -> int:
-    """Blocks and key ranges to use: a few for each shuffle partition of the session."""
-    return 3 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def partitions(df: DataFrame) -> int:
+    """The session's number of shuffle partitions, which sets the number of blocks and key ranges."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def in_blocks(docs: DataFrame, n: int, *others: Column) -> DataFrame:
-    """doc_id, text and the block of each document, after any other columns asked for."""
-    return docs.select(*others, "doc_id", "text", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(n)).cast("int").alias("block"))
+def in_blocks(docs: DataFrame, *others: Column) -> DataFrame:
+    """doc_id, text and the block of each document, after any other columns asked for.
+
+    There are a few small blocks for each shuffle partition, so that a task holds
+    few texts at a time.
+    """
+    block = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(3 * partitions(docs))).cast("int").alias("block")
+    return docs.select(*others, "doc_id", "text", block).repartition(partitions(docs), "block")
 
 
 def in_order(table: pa.Table) -> pa.Table:
@@ -58,14 +63,15 @@ def exchange(
     """
     keys = "asker int, part int, "
     questions = blocks.groupBy("block").applyInArrow(ask, keys + asked)
-    answers = questions.groupBy("part").applyInArrow(answer, keys + answered)
+    answers = questions.repartition(partitions(blocks), "part").groupBy("part").applyInArrow(answer, keys + answered)
     return blocks.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(finish, finished)
 
 
 def with_totals(
-    blocks: DataFrame, n: int, key_counts: KeyCounts, use: Callable[[pa.Table, np.ndarray], pa.Table], schema: str
+    blocks: DataFrame, key_counts: KeyCounts, use: Callable[[pa.Table, np.ndarray], pa.Table], schema: str
 ) -> DataFrame:
     """``use(documents, totals)`` of every block; totals over the corpus belong to the keys of ``key_counts``, in their order."""
+    n = partitions(blocks)
 
     def ask(table: pa.Table) -> pa.Table:
         keys, counts = key_counts(table)

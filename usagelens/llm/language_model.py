@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from usagelens.llm.blocks import in_blocks, n_ranges, range_edges, with_totals
+from usagelens.llm.blocks import in_blocks, partitions, range_edges, with_totals
 from usagelens.llm.sequences import pack_sorted, portions, ranges, shingles, text_buffers, unpack_sorted, words_of
 
 #: Symbols before the first and after the last word of a text.
@@ -56,7 +56,7 @@ def tokens_of(column: pa.Array | pa.ChunkedArray) -> Tokens:
 
 def vocabulary(docs: DataFrame) -> tuple[int, int]:
     """Tokens and different tokens of the documents."""
-    n = n_ranges(docs)
+    n = partitions(docs)
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,7 +93,6 @@ def score(docs: DataFrame, in_training: Column, strength: float = 5.0) -> DataFr
     """
     in_training = F.coalesce(in_training, F.lit(False))
     n_train, n_words = vocabulary(docs.where(in_training))
-    n = n_ranges(docs)
 
     def keys_of(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
         """The key of each symbol, and of each symbol with the one before it."""
@@ -141,5 +140,5 @@ def score(docs: DataFrame, in_training: Column, strength: float = 5.0) -> DataFr
         )
 
     schema = "doc_id long, in_training boolean, n_tokens long, n_known long, word_score double, score double"
-    scored = with_totals(in_blocks(docs, n, in_training.alias("learn")), n, key_counts, use, schema)
+    scored = with_totals(in_blocks(docs, in_training.alias("learn")), key_counts, use, schema)
     return scored.withColumn("train_tokens", F.lit(n_train).cast("long"))

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from usagelens.llm.blocks import in_blocks, n_ranges, with_totals
+from usagelens.llm.blocks import in_blocks, with_totals
 from usagelens.llm.sequences import owners, shingles, text_buffers, words_of
 from usagelens.llm.storage import checkpointed, stored
 
@@ -92,9 +92,8 @@ def sketches(docs: DataFrame, width: int, similarity: float) -> DataFrame:
         }
         return pa.table(rows)
 
-    n = n_ranges(docs)
     schema = "doc_id long, n_shingles long, n_shared long, class_key binary, shingles array<long>, bottom array<long>"
-    return with_totals(in_blocks(docs, n), n, key_counts, use, schema)
+    return with_totals(in_blocks(docs), key_counts, use, schema)
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:

@@ -27,7 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from usagelens.llm.blocks import exchange, in_blocks, in_order, n_ranges, range_edges
+from usagelens.llm.blocks import exchange, in_blocks, in_order, partitions, range_edges
 from usagelens.llm.sequences import SLICE, Runs, byte_codes, pack, ranges, sliding_min, text_buffers, unpack
 
 #: Length of the grams that name buckets.
@@ -123,7 +123,7 @@ def first_documents(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray, gra
 
 def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans (removed runs) and ``kept``, the other bytes: one row per document."""
-    n = n_ranges(docs)
+    n = partitions(docs)
 
     def ask(table: pa.Table) -> pa.Table:
         table = in_order(table)
@@ -218,7 +218,7 @@ def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
 
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     asked = "docs binary, at binary, sizes binary, grams binary, text binary"
-    return exchange(in_blocks(docs, n), ask, asked, answer, "gone binary", finish, schema)
+    return exchange(in_blocks(docs), ask, asked, answer, "gone binary", finish, schema)
 
 
 def compare(

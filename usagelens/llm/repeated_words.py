@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from usagelens.llm.blocks import in_blocks, n_ranges, with_totals
+from usagelens.llm.blocks import in_blocks, with_totals
 from usagelens.llm.sequences import (
     Runs,
     Words,
@@ -133,8 +133,7 @@ def remove_repeats(docs: DataFrame, width: int = 35, cells: int = CELLS) -> Data
             }
         )
 
-    n = n_ranges(docs)
-    return with_totals(in_blocks(docs, n), n, key_counts, use, "doc_id long, n_words long, n_removed long, kept string")
+    return with_totals(in_blocks(docs), key_counts, use, "doc_id long, n_words long, n_removed long, kept string")
 
 
 def joined(data: np.ndarray, words: Words, keep: np.ndarray) -> pa.Array:
