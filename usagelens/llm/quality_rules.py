@@ -45,7 +45,7 @@ RULES = (
     Rule("mean_word_length", 2, 15),
     Rule("symbols_per_word", None, 0.1),
     Rule("stop_word_share", 0.02, None),
-    Rule("repeated_line_share", None, 0.3),
+    Rule("repeated_line_share", None, 0.4),
 )
 
 
