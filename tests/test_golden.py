@@ -125,11 +125,11 @@ def test_origin_comparison(spark):
     p = DEFAULTS.replace(focus_a="Alpha", focus_b="Beta", top_countries=2)
     got = {(r.segment, r.country): (r.downloads, round(r.share, 6)) for r in origins.origin_comparison(rows, peers, p).collect()}
     assert got == {
-        ("Alpha", "GB"): (50, 0.5),
-        ("Alpha", "DE"): (25, 0.25),
-        ("Alpha", "US"): (25, 0.25),
-        ("Beta", "FR"): (70, 0.56),
-        ("Beta", "US"): (55, 0.44),
+        ("A", "GB"): (50, 0.5),
+        ("A", "DE"): (25, 0.25),
+        ("A", "US"): (25, 0.25),
+        ("B", "FR"): (70, 0.56),
+        ("B", "US"): (55, 0.44),
         ("peer theses", "US"): (30, 0.75),
         ("peer theses", "GB"): (10, 0.25),
         ("peer other", "GB"): (50, 0.5),

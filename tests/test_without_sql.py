@@ -182,19 +182,17 @@ def test_approx_distinct_items_within_error(spark, data_dir):
     assert len(got) == raw.groupby(["platform", "report_year"], dropna=False).ngroups
 
 
-def test_csv_round_trip_with_files_split_into_parts(spark, data_dir, tmp_path):
-    """Large delivered files become folders of parts and still read back whole."""
+def test_csv_round_trip_writes_one_file_per_delivered_file(spark, data_dir, tmp_path):
+    """Each listed file with lines is one regular CSV file, and the tree reads back whole."""
     from helpers import assert_same, duck
     from usagelens.plans import render_sql
 
     tables = f"{data_dir}/sf0.001"
-    root = str(tmp_path / "files")
-    # adaptive coalescing would put this tiny shuffle in one task and leave nothing to split
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        df = jobs.csv_report_roundtrip(spark, tables, DEFAULTS, output_dir=root, rows_per_part=7)
-        assert_same(df, duck(tables), render_sql("csv_report_roundtrip"))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    folders = [p for p in (tmp_path / "files").rglob("*.csv") if p.is_dir()]
-    assert folders and all(len(list(f.glob("part-*.csv"))) >= 2 for f in folders)
+    df = jobs.csv_report_roundtrip(spark, tables, DEFAULTS, output_dir=str(tmp_path / "files"))
+    con = duck(tables)
+    assert_same(df, con, render_sql("csv_report_roundtrip"))
+    listed = con.execute(
+        "SELECT DISTINCT file_name FROM report_files JOIN item_reports USING (file_id) WHERE report_kind = 'items'"
+    ).fetchall()
+    written = {str(p.relative_to(tmp_path / "files")) for p in (tmp_path / "files").rglob("*.csv") if p.is_file()}
+    assert written == {name for (name,) in listed}

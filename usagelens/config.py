@@ -70,7 +70,6 @@ class Params:
     late_after_days: int = 60
     # Relative error allowed for approximate answers.
     approx_error: float = 0.01
-    distinct_error: float = 0.05
 
     def replace(self, **changes) -> "Params":
         return dataclasses.replace(self, **changes)

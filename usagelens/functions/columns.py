@@ -56,7 +56,7 @@ def month_from_label(label: str | Column) -> Column:
 def four_digit_year(value: str | Column) -> Column:
     """The trimmed value as an int when it is exactly four digits, else NULL."""
     t = F.trim(_col(value))
-    return F.when(t.rlike("^[0-9]{4}$"), t.cast("int"))
+    return F.when(t.rlike(r"^[0-9]{4}\z"), t.cast("int"))
 
 
 def filled(value: str | Column) -> Column:

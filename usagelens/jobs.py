@@ -428,7 +428,7 @@ def ingest_country_reports(
 
 
 def incremental_usage_merge(
-    spark: SparkSession, source_dir: str, params: Params = DEFAULTS, state_dir: str | None = None, runs: int = 3
+    spark: SparkSession, source_dir: str, params: Params = DEFAULTS, state_dir: str | None = None, runs: int = 1
 ) -> DataFrame:
     """Apply all delivered item files to a usage table in delivery order, in ``runs`` runs.
 
@@ -450,9 +450,9 @@ def usage_stream_ingest(
     same folder continues where the stream stopped.
     """
     base = work_dir or table_path(spark, f"usage_stream/run-{uuid.uuid4().hex}")
-    query = usage_stream.start_usage_stream(
-        spark, source_dir, f"{ITEM_REPORTS}.parquet", f"{base}/cells", f"{base}/checkpoint"
-    )
+    path = f"{source_dir.rstrip('/')}/{ITEM_REPORTS}.parquet"
+    schema = read_table(spark, source_dir, ITEM_REPORTS).schema
+    query = usage_stream.start_usage_stream(spark, path, schema, f"{base}/cells", f"{base}/checkpoint")
     query.awaitTermination()
     cells = usage_stream.committed_cells(spark, f"{base}/cells")
     if cells is None:
@@ -465,12 +465,11 @@ def csv_report_roundtrip(
     source_dir: str,
     params: Params = DEFAULTS,
     output_dir: str | None = None,
-    rows_per_part: int = csv_reports.ROWS_PER_PART,
 ) -> DataFrame:
     """Write each delivered item file as CSV with its own header and read the tree back by label."""
     root = output_dir or table_path(spark, f"csv_roundtrip/run-{uuid.uuid4().hex}")
     files = read_table(spark, source_dir, REPORT_FILES)
-    csv_reports.write_item_files(read_table(spark, source_dir, ITEM_REPORTS), files, root, rows_per_part)
+    csv_reports.write_item_files(read_table(spark, source_dir, ITEM_REPORTS), files, root)
     rows = csv_reports.read_item_files(spark, root)
     names = files.where(F.col("report_kind") == "items").select(F.col("file_id"), F.col("file_name"), F.col("report_year").alias("_year"))
     joined = rows.withColumn("file_name", csv_reports.delivered_name(F.col("file_path"), root)).join(names, "file_name", "left")

@@ -1,9 +1,9 @@
 -- with: peer_scores
 , crows AS (SELECT DISTINCT * FROM country_reports WHERE metric = $metric),
 tagged AS (
-    SELECT $focus_a AS segment, country, period_total FROM crows WHERE platform = $focus_a
+    SELECT 'A' AS segment, country, period_total FROM crows WHERE platform = $focus_a
     UNION ALL
-    SELECT $focus_b, country, period_total FROM crows WHERE platform = $focus_b
+    SELECT 'B', country, period_total FROM crows WHERE platform = $focus_b
     UNION ALL
     SELECT 'peer theses', country, period_total FROM crows
     WHERE item_type = $split_type AND platform IN (SELECT platform FROM peers)

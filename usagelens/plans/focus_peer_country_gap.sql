@@ -1,9 +1,9 @@
 -- with: peer_scores
 , crows AS (SELECT DISTINCT * FROM country_reports WHERE metric = $metric),
 tagged AS (
-    SELECT $focus_a AS segment, country, period_total FROM crows WHERE platform = $focus_a
+    SELECT 'A' AS segment, country, period_total FROM crows WHERE platform = $focus_a
     UNION ALL
-    SELECT $focus_b, country, period_total FROM crows WHERE platform = $focus_b
+    SELECT 'B', country, period_total FROM crows WHERE platform = $focus_b
     UNION ALL
     SELECT 'peer theses', country, period_total FROM crows
     WHERE item_type = $split_type AND platform IN (SELECT platform FROM peers)
@@ -25,7 +25,7 @@ shares AS (
     SELECT segment, country, downloads / nullif(sum(downloads) OVER (PARTITION BY segment), 0) AS share FROM kept
 ),
 pairs AS (
-    SELECT $focus_a AS focus, 'peer other' AS peer UNION ALL SELECT $focus_b, 'peer theses'
+    SELECT 'A' AS focus, 'peer other' AS peer UNION ALL SELECT 'B', 'peer theses'
 ),
 f AS (SELECT p.focus AS seg, s.country, s.share FROM shares s JOIN pairs p ON p.focus = s.segment),
 q AS (SELECT p.focus AS seg, s.country, s.share FROM shares s JOIN pairs p ON p.peer = s.segment)

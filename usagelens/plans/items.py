@@ -134,9 +134,9 @@ def item_identity_conflicts(item_reports: DataFrame) -> DataFrame:
 
 
 def doi_conflicts(item_reports: DataFrame) -> DataFrame:
-    """DOIs that, ignoring case and outer spaces, are carried by more than one item."""
+    """DOIs that, ignoring case and outer white space, are carried by more than one item."""
     rows = item_reports.where(F.col("doi").isNotNull() & F.col("item_id").isNotNull())
-    keyed = rows.select(F.lower(F.trim("doi")).alias("doi_key"), "doi", *IDENTITY).distinct()
+    keyed = rows.select(F.lower(F.regexp_replace("doi", r"(?U)^\s+|\s+$", "")).alias("doi_key"), "doi", *IDENTITY).distinct()
     agg = keyed.groupBy("doi_key").agg(
         F.count_distinct(F.struct(*IDENTITY)).cast("long").alias("n_items"),
         F.count_distinct("doi").cast("long").alias("n_spellings"),

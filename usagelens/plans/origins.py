@@ -15,6 +15,7 @@ from usagelens.functions.columns import strict_sum
 from usagelens.operators.joins import keep_keys
 from usagelens.operators.ranking import share_of_group, top_k_with_ties
 
+FOCUS_A, FOCUS_B = "A", "B"
 PEER_THESES = "peer theses"
 PEER_OTHER = "peer other"
 
@@ -64,7 +65,7 @@ def origin_comparison(rows: DataFrame, peers: DataFrame, params: Params = DEFAUL
 
     Each row is tagged with every segment it belongs to (a focus platform can
     also be a peer) and exploded, so one aggregate and one ranking serve all
-    four lists. Segments of the focus platforms carry the platform's name.
+    four lists. The focus platforms are segments ``A`` and ``B``.
     """
     metric_rows = rows.where(F.col("metric") == params.metric)
     peer_names = peers.select(F.col("platform").alias("_peer"), F.lit(True).alias("_is_peer"))
@@ -75,8 +76,8 @@ def origin_comparison(rows: DataFrame, peers: DataFrame, params: Params = DEFAUL
     t = F.col("item_type")
     segments = F.array_compact(
         F.array(
-            F.when(F.col("platform") == params.focus_a, F.lit(params.focus_a)),
-            F.when(F.col("platform") == params.focus_b, F.lit(params.focus_b)),
+            F.when(F.col("platform") == params.focus_a, F.lit(FOCUS_A)),
+            F.when(F.col("platform") == params.focus_b, F.lit(FOCUS_B)),
             F.when(is_peer & (t == params.split_type), F.lit(PEER_THESES)),
             F.when(is_peer & t.isNotNull() & (t != params.split_type), F.lit(PEER_OTHER)),
         )
@@ -91,7 +92,7 @@ def focus_peer_gap(comparison: DataFrame, params: Params = DEFAULTS) -> DataFram
     The research platform pairs with the peers' other items and the theses
     platform with the peers' theses. Countries listed on either side appear.
     """
-    pairs = [(params.focus_a, PEER_OTHER), (params.focus_b, PEER_THESES)]
+    pairs = [(FOCUS_A, PEER_OTHER), (FOCUS_B, PEER_THESES)]
     out = None
     for focus, peer in pairs:
         f = comparison.where(F.col("segment") == focus).select(

@@ -19,6 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from usagelens.operators.dedup import line_columns
 from usagelens.operators.reshape import month_cells
@@ -40,24 +41,19 @@ def _batch_writer(sink_dir: str):
 
 def start_usage_stream(
     spark: SparkSession,
-    source_dir: str,
-    file_pattern: str,
+    path: str,
+    schema: StructType,
     sink_dir: str,
     checkpoint_dir: str,
     files_per_trigger: int = 1,
 ) -> StreamingQuery:
-    """Stream Parquet files of ``source_dir`` matching ``file_pattern`` into ``sink_dir``.
+    """Stream the Parquet table at ``path``, one file or a folder of them, into ``sink_dir``.
 
-    Files arriving later in the folder are picked up by the next run; the
-    checkpoint remembers which files were read.
+    Files arriving later are picked up by the next run; the checkpoint remembers
+    which files were read.
     """
-    schema = spark.read.option("pathGlobFilter", file_pattern).parquet(source_dir).schema
-    lines = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_pattern)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source_dir)
-    )
+    # A stream reads folders; the pattern lets it take a table that is a single file too.
+    lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(f"{path}*")
     distinct = lines.dropDuplicates(line_columns(lines))
     return (
         distinct.writeStream.foreachBatch(_batch_writer(sink_dir))
