@@ -10,6 +10,7 @@ transformations can be applied to any DataFrames.
 from __future__ import annotations
 
 import uuid
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,9 +53,17 @@ class _Peers:
     def scores(self) -> DataFrame:
         return scoring.first_year_scores(self.months(), self.params)
 
+    @cached_property
+    def stored_scores(self) -> DataFrame:
+        """The scores written once, for jobs that read them several times."""
+        name = f"steps/scores-{uuid.uuid4().hex[:8]}"
+        return publish_table(self.scores(), table_path(self.items.sparkSession, name))
+
     def flags(self) -> DataFrame:
-        s = self.scores()
-        return tiers.tier_flags(s, tiers.type_thresholds(s), self.params)
+        thresholds = tiers.type_thresholds(self.stored_scores)
+        if fits_broadcast(thresholds.count()):
+            thresholds = F.broadcast(thresholds)
+        return tiers.tier_flags(self.stored_scores, thresholds, self.params)
 
     def scorecard(self) -> DataFrame:
         return tiers.platform_scorecard(self.flags())
@@ -162,8 +171,7 @@ def common_item_types(spark: SparkSession, source_dir: str, params: Params = DEF
 
 
 def _type_mix(p: _Peers) -> DataFrame:
-    scores = p.scores()
-    card = tiers.platform_scorecard(tiers.tier_flags(scores, tiers.type_thresholds(scores), p.params))
+    scores, card = p.stored_scores, p.scorecard()
     reported = cohorts.reported_cohort(card, p.params)
     common = composition.common_item_types(scores, p.params)
     return composition.platform_type_mix(scores, reported, common, p.params, p.small)

@@ -1,5 +1,5 @@
 WITH keyed AS (
-    SELECT DISTINCT lower(regexp_replace(doi, '^\s+|\s+$', '', 'g')) AS doi_key, doi, platform, item_id
+    SELECT DISTINCT lower(regexp_replace(doi, '^\s+|\s+$$', '', 'g')) AS doi_key, doi, platform, item_id
     FROM item_reports WHERE doi IS NOT NULL AND item_id IS NOT NULL
 )
 SELECT doi_key,

@@ -151,19 +151,25 @@ def first_download_cohorts(item_reports: DataFrame, params: Params = DEFAULTS) -
         .groupBy("platform", "cohort", since.alias("months_since"))
         .agg(F.count(F.lit(1)).cast("long").alias("active"), F.sum("downloads").cast("long").alias("downloads"))
     )
-    # Every item is active in its cohort month, so the cohort size is the
-    # activity at offset 0 and needs no second pass over the items.
-    sizes = activity.where(F.col("months_since") == 0).select("platform", "cohort", F.col("active").alias("cohort_size"))
+    # Every item is active in its cohort month, so the cohort size is the activity at
+    # offset 0. Each row also stands for the offsets without activity that follow it.
+    of_cohort = Window.partitionBy("platform", "cohort")
+    following = F.lead("months_since").over(of_cohort.orderBy("months_since")) - 1
     span = F.months_between(F.lit(params.observed_through), F.col("cohort")).cast("int")
-    offsets = sizes.select("platform", "cohort", "cohort_size", F.explode(F.sequence(F.lit(0), span)).alias("months_since"))
-    joined = offsets.join(activity, ["platform", "cohort", "months_since"], "left")
-    return joined.select(
+    rows = activity.select(
+        "*",
+        F.max(F.when(F.col("months_since") == 0, F.col("active"))).over(of_cohort).alias("cohort_size"),
+        F.coalesce(following, span).alias("_until"),
+    )
+    filled = rows.withColumn("_offset", F.explode(F.sequence("months_since", "_until")))
+    own = F.col("_offset") == F.col("months_since")
+    return filled.select(
         "platform",
         "cohort",
-        F.col("months_since").cast("int").alias("months_since"),
+        F.col("_offset").alias("months_since"),
         "cohort_size",
-        F.coalesce("active", F.lit(0)).cast("long").alias("active"),
-        F.coalesce("downloads", F.lit(0)).cast("long").alias("downloads"),
+        F.when(own, F.col("active")).otherwise(0).cast("long").alias("active"),
+        F.when(own, F.col("downloads")).otherwise(0).cast("long").alias("downloads"),
     )
 
 
