@@ -55,8 +55,8 @@ class WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        #: Known words by hash, and where the ids of each begin and end.
-        self.known: dict[int, int] = {}
+        #: Hashes of the known words in ascending order, the number of each, and where the ids of each number begin and end.
+        self.known, self.number = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         self.flat, self.bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def whole(self, text: str) -> list[int]:
@@ -74,12 +74,15 @@ class WordEncoder:
                 found.update((part, self.whole(part)) for part in line)
         return found
 
-    def learn(self, hashes: list[int], words: list[str]) -> None:
+    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
         parts = [PARTS.findall(w.lower()) if PLAIN.fullmatch(w) else None for w in words]
         found = self.encode_parts(list(dict.fromkeys(chain.from_iterable(filter(None, parts)))))
         codes = [self.whole(w) if p is None else found[p[0]] if len(p) == 1 else [i for x in p for i in found[x]] for w, p in zip(words, parts)]
         sizes = np.fromiter(map(len, codes), np.int64, len(codes))
-        self.known.update(zip(hashes, range(len(self.known), len(self.known) + len(words))))
+        order = np.argsort(hashes)
+        place = np.searchsorted(self.known, hashes[order])
+        self.number = np.insert(self.number, place, len(self.known) + order)
+        self.known = np.insert(self.known, place, hashes[order])
         self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(codes), np.uint32, int(sizes.sum()))])
         self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
 
@@ -91,12 +94,12 @@ class WordEncoder:
         code, different = pd.factorize(words.hashes)
         first = np.empty(len(different), dtype=np.int64)
         first[code[::-1]] = np.arange(len(code))[::-1]
-        hashes = different.tolist()
-        new = np.array([i for i, h in enumerate(hashes) if h not in self.known], dtype=np.int64)
+        place = np.searchsorted(self.known, different)
+        new = np.flatnonzero(np.append(self.known, np.uint64(0))[place] != different) if len(self.known) else np.arange(len(different))
         if len(new):
             at = first[new]
-            self.learn([hashes[i] for i in new], lines_of(data, words.starts[at], words.ends[at]))
-        entry = np.fromiter(map(self.known.__getitem__, hashes), np.int64, len(hashes))[code]
+            self.learn(different[new], lines_of(data, words.starts[at], words.ends[at]))
+        entry = self.number[np.searchsorted(self.known, different)][code]
         sizes = self.bounds[entry + 1] - self.bounds[entry]
         ids = self.flat[ranges(self.bounds[entry], sizes)]
         ends = np.concatenate([[0], np.cumsum(sizes)])[words.first]
@@ -207,26 +210,23 @@ def pack(cut: DataFrame, size: int) -> DataFrame:
     # At most ``size`` rows, one for each length.
     histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     slots = plan(histogram, size)
-    by_length = {length: np.array([s[1:] for s in runs]) for length, runs in groupby(slots, key=lambda s: s.length)}
-    shared = cut.sparkSession.sparkContext.broadcast(by_length)
-
-    @F.pandas_udf("sequence_id long, offset long")
-    def slot_of(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        place = np.empty((len(length), 2), dtype=np.int64)
-        lengths, ranks = length.to_numpy(), rank.to_numpy()
-        for one in np.unique(lengths):
-            mine = lengths == one
-            runs = shared.value[int(one)]
-            run = runs[np.searchsorted(runs[:, 0], ranks[mine], side="right") - 1]
-            step = ranks[mine] - run[:, 0]
-            place[mine, 0] = run[:, 2] + step // run[:, 1]
-            place[mine, 1] = run[:, 3] + step % run[:, 1] * one
-        return pd.DataFrame(place, columns=["sequence_id", "offset"])
+    ends = [after.rank if after.length == s.length else None for s, after in zip(slots, [*slots[1:], Slots(0, 0, 0, 0, 0)])]
+    runs = [(*s, end) for s, end in zip(slots, ends)]
+    schema = "length long, from_rank long, each long, first_sequence long, first_offset long, to_rank long"
+    # The plan's size depends on the number of lengths alone, so it can go to every task.
+    planned = F.broadcast(cut.sparkSession.createDataFrame(runs, schema))
 
     within = Window.partitionBy("length", "rank_group").orderBy("doc_id", "piece")
     ranked = grouped.withColumn("rank_within", F.row_number().over(within) - 1).join(firsts, ["length", "rank_group"])
-    placed = ranked.withColumn("slot", slot_of("length", F.col("rank_within") + F.col("before")))
-    return placed.select(*cut.columns, "slot.sequence_id", "slot.offset")
+    ranked = ranked.withColumn("rank", F.col("rank_within") + F.col("before"))
+    in_run = (F.col("rank") >= F.col("from_rank")) & (F.col("to_rank").isNull() | (F.col("rank") < F.col("to_rank")))
+    placed = ranked.join(planned.withColumnRenamed("length", "slot_length"), (F.col("length") == F.col("slot_length")) & in_run)
+    step = F.col("rank") - F.col("from_rank")
+    return placed.select(
+        *cut.columns,
+        (F.col("first_sequence") + F.floor(step / F.col("each"))).cast("long").alias("sequence_id"),
+        (F.col("first_offset") + step % F.col("each") * F.col("length")).alias("offset"),
+    )
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, size: int = 4096, with_ids: bool = False) -> DataFrame:
