@@ -85,6 +85,42 @@ def test_scorecard_counts(chain):
         assert r.share_top10 == pytest.approx(r.n_top10 / r.n_items)
 
 
+def test_scores_by_publication_year(chain):
+    rows = [
+        ("2020", "Alpha", "Article", "a1", 10), ("2020", "Beta", "Article", "b1", 30),
+        ("2021", "Alpha", "Article", "a2", 50), ("2020", "Alpha", None, "a3", 0), ("2021", "Alpha", None, "a4", 5),
+        ("2020", "Alpha", "Book", "a5", 4), ("2022", "Beta", "Book", "b2", 8),
+    ]
+    scores = chain["spark"].createDataFrame(rows, "publication_year string, platform string, item_type string, item_id string, score long")
+    by = ("publication_year", "item_type")
+    limits = tiers.type_thresholds(scores, by)
+    got = {(r.item_type, r.publication_year): (r.n_items, r.p50, r.p90, r.p50_ratio) for r in tiers.threshold_drift(limits).collect()}
+    assert got == {
+        ("Article", "2020"): (2, 20.0, 28.0, None),
+        ("Article", "2021"): (1, 50.0, 50.0, 2.5),
+        (None, "2020"): (1, 0.0, 0.0, None),
+        (None, "2021"): (1, 5.0, 5.0, None),
+        ("Book", "2020"): (1, 4.0, 4.0, None),
+        ("Book", "2022"): (1, 8.0, 8.0, None),
+    }
+    card = tiers.scorecard_by_publication_year(tiers.tier_flags(scores, limits, by=by)).collect()
+    assert {(r.publication_year, r.platform, r.n_items, r.n_top10, r.top10_rank) for r in card} == {
+        ("2020", "Alpha", 3, 2, 2), ("2020", "Beta", 1, 1, 1), ("2021", "Alpha", 2, 2, 1), ("2022", "Beta", 1, 1, 1),
+    }
+
+
+def test_focus_platforms_against_peers(chain):
+    p = PARAMS.replace(focus_a="Alpha", focus_b="Absent")
+    common = composition.common_item_types(chain["scores"], p)
+    got = {(r.platform, r.item_type): (r.focus_items, r.peer_items, r.focus_top50, r.peer_top50, r.gap_top50) for r in tiers.focus_type_gap(chain["flags"], common, p).collect()}
+    assert got == {
+        ("Alpha", "Article"): (2, 4, 0.0, 0.5, -0.5),
+        ("Alpha", "Thesis or Dissertation"): (1, 2, 1.0, 1.0, 0.0),
+        ("Absent", "Article"): (0, 4, None, 0.5, None),
+        ("Absent", "Thesis or Dissertation"): (0, 2, None, 1.0, None),
+    }
+
+
 def test_bands_of_reported_platforms(chain):
     bands = tiers.tier_bands(chain["card"], PARAMS).collect()
     assert {r.platform for r in bands} == {"Beta"}

@@ -60,10 +60,21 @@ class _Peers:
         return publish_table(self.scores(), table_path(self.items.sparkSession, name))
 
     def flags(self) -> DataFrame:
-        thresholds = tiers.type_thresholds(self.stored_scores)
+        return self._flagged(self.stored_scores, ("item_type",))
+
+    def yearly_scores(self) -> DataFrame:
+        return scoring.scores_by_publication_year(self.scoring_lines(), self.params)
+
+    def yearly_flags(self) -> DataFrame:
+        name = f"steps/yearly_scores-{uuid.uuid4().hex[:8]}"
+        scores = publish_table(self.yearly_scores(), table_path(self.items.sparkSession, name))
+        return self._flagged(scores, ("publication_year", "item_type"))
+
+    def _flagged(self, scores: DataFrame, by: tuple[str, ...]) -> DataFrame:
+        thresholds = tiers.type_thresholds(scores, by)
         if fits_broadcast(thresholds.count()):
             thresholds = F.broadcast(thresholds)
-        return tiers.tier_flags(self.stored_scores, thresholds, self.params)
+        return tiers.tier_flags(scores, thresholds, self.params, by)
 
     def scorecard(self) -> DataFrame:
         return tiers.platform_scorecard(self.flags())
@@ -141,6 +152,23 @@ def platform_tiers_by_type(spark: SparkSession, source_dir: str, params: Params
     return tiers.platform_tiers_by_type(_Peers(spark, source_dir, params).flags())
 
 
+def platform_scorecard_by_publication_year(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """The scorecard of each publication year, to see whether a platform's standing holds."""
+    return tiers.scorecard_by_publication_year(_Peers(spark, source_dir, params).yearly_flags())
+
+
+def type_threshold_drift(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """How each item type's median and 90th percentile score move between publication years."""
+    scores = _Peers(spark, source_dir, params).yearly_scores()
+    return tiers.threshold_drift(tiers.type_thresholds(scores, ("publication_year", "item_type")))
+
+
+def focus_peer_type_gap(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Tier shares of the focus platforms against the whole peer cohort, per common item type."""
+    p = _Peers(spark, source_dir, params)
+    return tiers.focus_type_gap(p.flags(), composition.common_item_types(p.stored_scores, params), params)
+
+
 def platform_tier_bands(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Four disjoint tier bands of each reported platform."""
     return tiers.tier_bands(_Peers(spark, source_dir, params).scorecard(), params)

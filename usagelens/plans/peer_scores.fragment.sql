@@ -21,7 +21,7 @@ peers AS (
     HAVING count(*) > $listed_over
 ),
 peer_cells AS (
-    SELECT l.platform, l.item_type, l.item_id, make_date(l.report_year, r.j, 1) AS month,
+    SELECT trim(l.publication_year) AS publication_year, l.platform, l.item_type, l.item_id, make_date(l.report_year, r.j, 1) AS month,
            [l.m01, l.m02, l.m03, l.m04, l.m05, l.m06, l.m07, l.m08, l.m09, l.m10, l.m11, l.m12][r.j] AS v
     FROM lines l CROSS JOIN (SELECT range AS j FROM range(1, 13)) r
     WHERE l.metric = $metric AND l.item_id IS NOT NULL
@@ -76,4 +76,24 @@ scorecard AS (
            sum(top50) / count(*) AS share_top50
     FROM flags
     GROUP BY platform
+),
+year_months AS (
+    SELECT publication_year, platform, item_type, item_id, month, sum(v) AS downloads,
+           min(month) FILTER (WHERE sum(v) > 0)
+               OVER (PARTITION BY publication_year, platform, item_type, item_id) AS first_month
+    FROM peer_cells
+    GROUP BY publication_year, platform, item_type, item_id, month
+),
+year_scores AS (
+    SELECT publication_year, platform, item_type, item_id, CAST(sum(coalesce(downloads, 0)) AS BIGINT) AS score
+    FROM year_months
+    WHERE month >= first_month AND month < first_month + INTERVAL ($horizon) MONTH
+      AND first_month + INTERVAL ($horizon - 1) MONTH <= $observed_through
+    GROUP BY publication_year, platform, item_type, item_id
+),
+year_thresholds AS (
+    SELECT publication_year, item_type, count(*) AS n_items, quantile_cont(score, 0.5) AS p50,
+           quantile_cont(score, 0.75) AS p75, quantile_cont(score, 0.9) AS p90
+    FROM year_scores
+    GROUP BY publication_year, item_type
 )

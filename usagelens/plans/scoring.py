@@ -32,23 +32,23 @@ def scoring_lines(lines: DataFrame, peers: DataFrame, params: Params = DEFAULTS,
     return keep_keys(chosen, peers, ["platform"], broadcast=small_peers)
 
 
-def item_months(lines: DataFrame) -> DataFrame:
+def item_months(lines: DataFrame, by: tuple[str, ...] = ITEM) -> DataFrame:
     """Downloads per item and month, summed over the item's lines.
 
-    A month that only empty cells cover has NULL downloads. Columns: platform,
-    item_type, item_id, month, downloads.
+    A month that only empty cells cover has NULL downloads. ``by`` names the
+    columns that tell items apart. Columns: those of ``by``, month, downloads.
     """
-    cells = unpivot_months(lines, list(ITEM))
-    return cells.groupBy(*ITEM, "month").agg(F.sum("downloads").alias("downloads"))
+    cells = unpivot_months(lines, list(by))
+    return cells.groupBy(*by, "month").agg(F.sum("downloads").alias("downloads"))
 
 
-def first_year_scores(months: DataFrame, params: Params = DEFAULTS) -> DataFrame:
+def first_year_scores(months: DataFrame, params: Params = DEFAULTS, by: tuple[str, ...] = ITEM) -> DataFrame:
     """Score of each item over its first ``horizon`` months of use.
 
     ``months`` has one row per item and month (see ``item_months``). Columns:
-    platform, item_type, item_id, first_month, end_month, score.
+    those of ``by``, first_month, end_month, score.
     """
-    w = Window.partitionBy(*ITEM)
+    w = Window.partitionBy(*by)
     first = F.min(F.when(F.col("downloads") > 0, F.col("month"))).over(w)
     window_end = F.add_months(F.col("first_month"), params.horizon - 1)
     in_window = (
@@ -56,14 +56,24 @@ def first_year_scores(months: DataFrame, params: Params = DEFAULTS) -> DataFrame
         .where(F.col("first_month").isNotNull())
         .where((F.col("month") >= F.col("first_month")) & (F.col("month") <= window_end))
     )
-    scores = in_window.groupBy(*ITEM, "first_month").agg(F.sum(F.coalesce("downloads", F.lit(0))).alias("score"))
+    scores = in_window.groupBy(*by, "first_month").agg(F.sum(F.coalesce("downloads", F.lit(0))).alias("score"))
     return (
         scores.withColumn("end_month", window_end)
         .where(F.col("end_month") <= F.lit(params.observed_through))
-        .select(*ITEM, "first_month", "end_month", F.col("score").cast("long").alias("score"))
+        .select(*by, "first_month", "end_month", F.col("score").cast("long").alias("score"))
     )
 
 
+def scores_by_publication_year(lines: DataFrame, params: Params = DEFAULTS) -> DataFrame:
+    """First-year scores taken separately from the lines of each publication year.
+
+    An item whose lines state two publication years is scored in each.
+    """
+    by = ("publication_year", *ITEM)
+    months = item_months(lines.withColumn("publication_year", F.trim("publication_year")), by)
+    return first_year_scores(months, params, by)
+
+
 def monthly_series(months: DataFrame, params: Params = DEFAULTS) -> DataFrame:
     """Dense monthly series with a running total for each item.
 

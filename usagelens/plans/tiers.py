@@ -11,26 +11,26 @@ gathered into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagelens.config import DEFAULTS, Params
 from usagelens.functions.columns import share
-from usagelens.operators.joins import attach
+from usagelens.operators.joins import attach, keep_keys
 from usagelens.operators.ranking import top_k_with_ties
 
 PROBS = (0.5, 0.75, 0.9)
 BANDS = ("top10", "top10_25", "top25_50", "below_median")
 
 
-def type_thresholds(scores: DataFrame) -> DataFrame:
-    """Exact median, 75th and 90th percentile and item count per item type."""
+def type_thresholds(scores: DataFrame, by: tuple[str, ...] = ("item_type",)) -> DataFrame:
+    """Exact median, 75th and 90th percentile and item count per item type, or per group of ``by``."""
     q = F.percentile(F.col("score").cast("double"), list(PROBS))
     return (
-        scores.groupBy("item_type")
+        scores.groupBy(*by)
         .agg(q.alias("_q"), F.count(F.lit(1)).alias("n_items"))
         .select(
-            "item_type",
+            *by,
             F.col("_q")[0].cast("double").alias("p50"),
             F.col("_q")[1].cast("double").alias("p75"),
             F.col("_q")[2].cast("double").alias("p90"),
@@ -61,10 +61,13 @@ def approx_type_thresholds(scores: DataFrame, relative_error: float = 0.01) -> D
     )
 
 
-def tier_flags(scores: DataFrame, thresholds: DataFrame, params: Params = DEFAULTS) -> DataFrame:
-    """Each scored item with its type's thresholds and its three tier flags."""
-    flagged = attach(scores, thresholds.drop("n_items"), ["item_type"])
+def tier_flags(
+    scores: DataFrame, thresholds: DataFrame, params: Params = DEFAULTS, by: tuple[str, ...] = ("item_type",)
+) -> DataFrame:
+    """Each scored item with the thresholds of its type (its group of ``by``) and its three tier flags."""
+    flagged = attach(scores, thresholds.drop("n_items"), list(by))
     return flagged.select(
+        *[c for c in by if c != "item_type"],
         "platform",
         "item_type",
         "item_id",
@@ -105,6 +108,53 @@ def platform_tiers_by_type(flags: DataFrame) -> DataFrame:
     return _tier_counts(flags, ["platform", "item_type"])
 
 
+def scorecard_by_publication_year(flags: DataFrame) -> DataFrame:
+    """The scorecard of each publication year, with platforms ranked by their top-10 share (1, 1, 3)."""
+    rank = F.rank().over(Window.partitionBy("publication_year").orderBy(F.desc("share_top10")))
+    return _tier_counts(flags, ["publication_year", "platform"]).withColumn("top10_rank", rank)
+
+
+def threshold_drift(thresholds: DataFrame) -> DataFrame:
+    """Median and 90th percentile per type and publication year, over those of the year before.
+
+    A ratio is NULL when the year before has no scored item of the type or a value of 0.
+    """
+    w = Window.partitionBy("item_type").orderBy("publication_year")
+    follows = F.lag("publication_year").over(w).cast("int") == F.col("publication_year").cast("int") - 1
+    ratio = lambda p: share(F.col(p), F.when(follows, F.lag(p).over(w))).alias(f"{p}_ratio")
+    return thresholds.select("item_type", "publication_year", "n_items", "p50", "p90", ratio("p50"), ratio("p90"))
+
+
+def focus_type_gap(flags: DataFrame, common: DataFrame, params: Params = DEFAULTS) -> DataFrame:
+    """Tier shares of each focus platform and of all peers together, per common item type.
+
+    One aggregate per type counts both sides; a focus platform without items of
+    a type has 0 items and NULL shares.
+    """
+    tops = ("top10", "top25", "top50")
+
+    def focus(name: str) -> Column:
+        own = F.col("platform") == name
+        shares = [F.avg(F.when(own, F.col(t))).alias(f"focus_{t}") for t in tops]
+        return F.struct(F.lit(name).alias("platform"), F.count_if(own).alias("focus_items"), *shares)
+
+    names = dict.fromkeys((params.focus_a, params.focus_b))
+    by_type = keep_keys(flags, common, ["item_type"], null_safe=True).groupBy("item_type").agg(
+        F.count(F.lit(1)).alias("peer_items"),
+        *[F.avg(t).alias(f"peer_{t}") for t in tops],
+        F.array(*[focus(n) for n in names]).alias("_focus"),
+    )
+    return by_type.withColumn("_f", F.explode("_focus")).select(
+        "_f.platform",
+        "item_type",
+        "_f.focus_items",
+        "peer_items",
+        *[f"_f.focus_{t}" for t in tops],
+        *[f"peer_{t}" for t in tops],
+        *[(F.col(f"_f.focus_{t}") - F.col(f"peer_{t}")).alias(f"gap_{t}") for t in tops],
+    )
+
+
 def tier_bands(scorecard: DataFrame, params: Params = DEFAULTS, tolerance: float = 1e-9) -> DataFrame:
     """Four disjoint tier bands per reported platform, in long form.
 
