@@ -51,7 +51,8 @@ def test_url_rules_and_words(spark):
         "http://x.org/fr/porn": ("x.org", "/fr/porn", "org/fr/", "allow"),
         "http://x.org/XXX#a": ("x.org", "/XXX", None, "block"),
         "http://x.org/xxxl": ("x.org", "/xxxl", None, "allow"),
-        "http://casino.org/casino": ("casino.org", "/casino", None, "allow"),
+        "http://x.org/casino?casino": ("x.org", "/casino", None, "allow"),
+        "http://casino.org/casino": ("casino.org", "/casino", None, "block"),
         "http://casino.org/poker://y/net/": ("casino.org", "/poker://y/net/", None, "block"),
         "no scheme/porn": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
@@ -61,6 +62,28 @@ def test_url_rules_and_words(spark):
     assert got == cases
 
 
+def test_words_of_host_and_query():
+    words = url_filter.automaton(url_filter.STRICT_TERMS, url_filter.HOST_TERMS, url_filter.SOFT_TERMS)
+    cases = {
+        ("www.lucky-casinos.org", "/en/1"): (1, 0),
+        ("discount-pills.org", ""): (1, 0),
+        ("ads.x.org", "/"): (1, 0),
+        ("adsorption.x.org", "/spam/ads?utm_medium=banners&utm_source=ads"): (0, 0),
+        ("x.org", "/find?q=PORN"): (1, 0),
+        ("x.org", "?q=online%20%50oker+bets"): (0, 2),
+        ("x.org", "/casino-history/casinos"): (0, 1),
+        ("www.govern.ad", "/"): (0, 0),
+        ("casino.org", "/casino"): (1, 0),
+    }
+    assert {url: url_filter.hits(words, *url) for url in cases} == cases
+
+
+def test_query_string_is_searched(spark):
+    urls = {"http://x.org?q=porn": "block", "http://x.org/a?b=1?q=porn#c": "block", "http://x.org/a#?q=porn": "allow", "http://x.org/a?q=corn": "allow"}
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    assert {r.url: r.verdict for r in url_filter.judge(pages, {}).collect()} == urls
+
+
 def der(tag: int, *parts: bytes) -> bytes:
     body = b"".join(parts)
     size = bytes([len(body)]) if len(body) < 128 else b"\x82" + len(body).to_bytes(2, "big")
