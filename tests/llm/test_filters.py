@@ -116,6 +116,25 @@ def test_secrets(spark):
     assert secret_scan.masked(None) is None
 
 
+def test_keys_in_key_files():
+    # All keys here are made up for the test.
+    curve = der(0x30, der(6, b"\x2b\x65\x70"))
+    part = lambda data: len(data).to_bytes(4, "big") + data
+    keys = [der(0x30, der(2, b"\0"), curve, der(4, bytes(range(n)))) for n in (34, 35, 36, 120, 121, 122)]
+    keys += [b"openssh-key-v1\0" + part(b"none") * 2 + part(b"") + part(b"")[:3] + b"\1" + part(b"p" * 51) + part(b"s" * n) for n in (90, 91, 92)]
+    assert {len(k) % 3 for k in keys[:3]} == {len(k) % 3 for k in keys[6:]} == {0, 1, 2}
+    for key in keys:
+        padded = base64.b64encode(key).decode()
+        for value in {padded, padded.rstrip("=")}:
+            for end in ("\n", "\r\n"):
+                body = end.join(value[i : i + 64] for i in range(0, len(value), 64))
+                for before, after in (("-----BEGIN PRIVATE KEY-----", "-----END PRIVATE KEY-----"), ("", "word"), ("Q" * 64, "M" * 64), ("M" * 64, "")):
+                    text = before + end + body + end + after
+                    start = len(before + end)
+                    assert [f for f in secret_scan.findings(text) if f[0] == "key"] == [("key", start, start + len(body))]
+    assert secret_scan.masked(f"a\n{base64.b64encode(keys[2]).decode()}-----END") == "a\n[secret]-----END"
+
+
 def test_jobs_read_tables(spark, data_dir):
     for job, table in ((jobs.url_verdicts, "pages"), (jobs.quality_verdicts, "documents"), (jobs.secrets_found, "documents")):
         assert job(spark, f"{data_dir}/odd").count() == spark.read.parquet(f"{data_dir}/odd/{table}.parquet").count()

@@ -8,7 +8,8 @@ bytes turn out to be a key or token:
 - ``token``: three dot-separated parts whose first decodes to a JSON object
   that names a signature algorithm;
 - ``key``: bytes that are one DER sequence whose nested lengths fit exactly and
-  which starts like a private or public key, or an OpenSSH private key.
+  which starts like a private or public key, or an OpenSSH private key. A key ends
+  where its own lengths say, whatever text follows.
 
 Spans count code points and exclude their end. A null or empty text has none.
 """
@@ -19,6 +20,7 @@ import base64
 import binascii
 import json
 import re
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -34,8 +36,9 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 TOKEN = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-#: Base64, on one line or broken into lines as in key files.
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+#: The first line of a base64 value that may be a key, and a value on one line or broken into lines as in key files.
+KEY_LINE = re.compile(r"(?<![A-Za-z0-9+/_-])[Mb][A-Za-z0-9+/_-]{39,}")
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]+(?:\r?\n(?!-----)[A-Za-z0-9+/_-]+)*")
 
 FINDINGS = T.ArrayType(T.StructType().add("kind", "string").add("start", "long").add("end", "long"))
 
@@ -52,22 +55,28 @@ def from_base64(text: str) -> bytes | None:
         return None
 
 
+def der_content(data: bytes, at: int) -> tuple[int, int] | None:
+    """Start and end of the content of the DER item at ``at``, as its header states them, or None."""
+    if at + 2 > len(data):
+        return None
+    size, at = data[at + 1], at + 2
+    if size >= 0x80:
+        wide = size & 0x7F
+        if not 1 <= wide <= 4 or at + wide > len(data):
+            return None
+        size, at = int.from_bytes(data[at : at + wide], "big"), at + wide
+    return at, at + size
+
+
 def der_items(data: bytes) -> list[tuple[int, bytes]] | None:
     """(tag, content) of the DER items that fill ``data`` exactly, or None."""
     items, at = [], 0
     while at < len(data):
-        if at + 2 > len(data):
-            return None
-        tag, size, at = data[at], data[at + 1], at + 2
-        if size >= 0x80:
-            wide = size & 0x7F
-            if not 1 <= wide <= 4 or at + wide > len(data):
-                return None
-            size, at = int.from_bytes(data[at : at + wide], "big"), at + wide
-        if at + size > len(data):
+        content = der_content(data, at)
+        if not content or content[1] > len(data):
             return None
-        items.append((tag, data[at : at + size]))
-        at += size
+        items.append((data[at], data[slice(*content)]))
+        at = content[1]
     return items
 
 
@@ -91,6 +100,58 @@ def is_key(data: bytes) -> bool:
     return version and (tags[1] == OCTETS or (tags[1] == SEQUENCE and OCTETS in tags) or tags.count(INTEGER) >= 6)
 
 
+def openssh_size(data: bytes) -> int:
+    """The number of bytes of the OpenSSH private key at the start of ``data``; all of them if it is cut short."""
+    number = lambda at: int.from_bytes(data[at : at + 4], "big")
+    at = len(OPENSSH)
+    for _ in range(3):
+        at += 4 + number(at)
+    # The public keys, as many as stated, and the private part.
+    left, at = number(at) + 1, at + 4
+    while left and at < len(data):
+        left, at = left - 1, at + 4 + number(at)
+    return min(at, len(data))
+
+
+def first_chars(value: str, n: int) -> str | None:
+    """The start of ``value`` with ``n`` characters besides line ends, or None if it has fewer."""
+    at = 0
+    for line in value.split("\n"):
+        size = len(line.rstrip("\r"))
+        if n <= size:
+            return value[: at + n]
+        n, at = n - size, at + len(line) + 1
+    return None
+
+
+def key_text(text: str, start: int) -> str | None:
+    """The base64 key that begins at ``start``, without padding and whatever follows the key, or None."""
+    head = from_base64(text[start : start + 12]) or b""
+    if OPENSSH.startswith(head):
+        value = BASE64.match(text, start)[0]
+        n = len(re.sub(r"[\r\n]", "", value))
+        size = openssh_size(from_base64(first_chars(value, n - (n % 4 == 1))))
+    else:
+        content = der_content(head, 0)
+        if head[:1] != bytes([SEQUENCE]) or not content or head[content[0]] not in (INTEGER, SEQUENCE):
+            return None
+        size = content[1]
+        value = BASE64.match(text, start, start + 4 * size)[0]
+    found = first_chars(value, -(-size * 4 // 3))
+    return found if found and is_key(from_base64(found)) else None
+
+
+def base64_keys(text: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of every base64 key, with its padding."""
+    at = 0
+    while line := KEY_LINE.search(text, at):
+        at = line.end()
+        if found := key_text(text, line.start()):
+            at = line.start() + len(found)
+            at += len(re.match("={0,2}", text[at : at + 2])[0])
+            yield line.start(), at
+
+
 def is_signed_header(part: str) -> bool:
     """Whether the first part of a dotted token is a JSON object that names an algorithm."""
     data = from_base64(part)
@@ -112,9 +173,7 @@ def findings(text: str | None) -> list[tuple[str, int, int]]:
         if m[0].startswith("30") and is_key(bytes.fromhex(m[0][: len(m[0]) // 2 * 2])):
             found.append(("key", *m.span()))
     found += [("token", *m.span()) for m in TOKEN.finditer(text) if is_signed_header(m[1])]
-    for m in BASE64.finditer(text):
-        if m[0][0] in "Mb" and is_key(from_base64(m[0]) or b""):
-            found.append(("key", *m.span()))
+    found += [("key", *span) for span in base64_keys(text)]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 
