@@ -1,4 +1,4 @@
-"""Leaked items against a comparison of every window with every item."""
+"""Leaked items against a comparison of every window, or a shorter text as a whole, with every item."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ def brute_force(text: str | None, items: dict[int, str | None]) -> set[int]:
     words, found = re.findall(WORD, (text or "").lower()), set()
     for item, its in items.items():
         want = re.findall(WORD, (its or "").lower())
-        for i in range(len(words) - len(want) + 1 if want else 0):
+        for i in range(max(1, len(words) - len(want) + 1) if want and words else 0):
             a, b = bag(words[i : i + len(want)]), bag(want)
             if (a & b).total() >= 0.8 * (a | b).total():
                 found.add(item)
@@ -39,13 +39,19 @@ def test_leaks_equal_brute_force(spark):
             words.insert(len(words) - 4, "more")
         rows.append((3000 + i, " ".join(prose(rng, 40) + words + prose(rng, 30)).upper(), "en", "s", 0))
     rows += [(4000, "x zq zr zs", "en", "s", 0), (4001, "zq zr", "en", "s", 0), (4002, "a " * 100, "en", "s", 0)]
+    for i in range(25):
+        words = items[i].split()
+        rows += [(5000 + 10 * i + k, " ".join(words[k // 2 : len(words) - k]), "en", "s", 0) for k in range(1, 10)]
+    rows += [(6000 + k, "a " * k, "en", "s", 0) for k in range(20, 30)]
     docs = odd_table(spark, rows)
     benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
     want = {r[0]: brute_force(r[1], items) for r in rows}
     for per_pass in (1000, 10):
         got = decontamination.leaks(docs, benchmark, items_per_pass=per_pass).collect()
         assert {r.doc_id: {x.item_id for x in r.items} for r in got} == want
-    assert 5 < sum(map(bool, want.values())) < 50
+    assert 5 < sum(bool(x) for d, x in want.items() if d < 5000) < 50
+    assert 50 < sum(bool(x) for d, x in want.items() if d >= 5000) < 200
+    assert want[6000 + 24] == set() and want[6000 + 25] == {93}
     clean = decontamination.keep_clean(docs, benchmark)
     assert clean.columns == docs.columns
     assert {r.doc_id for r in clean.select("doc_id").collect()} == {d for d, x in want.items() if not x}

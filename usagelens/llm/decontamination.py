@@ -11,6 +11,9 @@ compared by their runs of five words, A-Z lower-cased:
 3. The weighted Jaccard similarity of both bags of runs, where a run counts as often
    as it occurs, decides.
 
+A document with fewer words than an item is compared with it as a whole, by the same
+similarity.
+
 Items go to the tasks in passes of at most ``items_per_pass``, so benchmarks of any size
 can be used. Items of fewer than five words match only word for word, items without
 words never. A null or empty text matches nothing; repeated rows are judged alike.
@@ -27,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from usagelens.llm.sequences import Words, owners, portions, shingles, text_buffers, words_of
+from usagelens.llm.sequences import Words, owners, portions, ranges, shingles, text_buffers, words_of
 
 RUN = 5
 #: Similar bags of runs differ in about 10 of 64 bits; 24 is five standard deviations more.
@@ -41,6 +44,12 @@ def fingerprints(runs: np.ndarray) -> np.ndarray:
     return np.packbits(bits.sum(axis=1, dtype=np.int64) * 2 > runs.shape[1], axis=-1)
 
 
+def numbered(runs: np.ndarray) -> np.ndarray:
+    """Hashes of each run with the number of its repeat, so that as sets they overlap as the bags of runs do."""
+    runs = np.sort(runs)
+    return runs + (np.arange(len(runs)) - np.searchsorted(runs, runs)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+
+
 class SameLength:
     """The items of one length in words, indexed by the blocks of their fingerprints."""
 
@@ -53,6 +62,10 @@ class SameLength:
         self.similarity = similarity
         # Bags of equal size with this similarity share at least so many runs.
         self.least = math.ceil(2 * self.n_runs * similarity / (1 + similarity) - 1e-9)
+        # Every item's numbered runs, sorted, and the item that each belongs to.
+        repeats = np.concatenate([numbered(runs) for _, runs in items])
+        order = np.argsort(repeats)
+        self.repeats, self.owner = repeats[order], (order // self.n_runs).astype(np.int32)
         self.prints = fingerprints(np.stack([runs for _, runs in items]))
         near = _BIT_COUNTS[np.arange(256)[:, None] ^ np.arange(256)] <= RADIUS // BLOCKS
         #: For each block and value, the items whose block is near enough.
@@ -79,6 +92,15 @@ class SameLength:
                     if value >= self.similarity - 1e-9:
                         yield int(some[w]), self.ids[i], value
 
+    def like_whole(self, runs: np.ndarray) -> Iterator[tuple[int, float]]:
+        """(item id, similarity) of the items that match a whole text of fewer words, given by its runs."""
+        mine = numbered(runs)
+        low, high = np.searchsorted(self.repeats, mine), np.searchsorted(self.repeats, mine, "right")
+        shared = np.bincount(self.owner[ranges(low, high - low)], minlength=len(self.ids))
+        values = shared / (len(runs) + self.n_runs - shared)
+        for i in np.flatnonzero(values >= self.similarity - 1e-9):
+            yield self.ids[i], float(values[i])
+
 
 def index_items(rows: list[tuple[int, str | None]], similarity: float) -> list[SameLength]:
     by_length = defaultdict(list)
@@ -102,6 +124,10 @@ def find_items(words: Words, index: list[SameLength]) -> dict[int, dict[int, flo
         marks[(known & np.uint64(0xFFFFF)).astype(np.int64)] = True
         maybe = np.flatnonzero(marks[(runs & np.uint64(0xFFFFF)).astype(np.int64)] & inside)
         hits = np.bincount(doc[maybe[np.isin(runs[maybe], known)]], minlength=len(words.first) - 1)
+        n_runs = np.diff(words.first) - width + 1
+        for group in groups:
+            for d in np.flatnonzero((n_runs < group.n_runs) & (hits >= group.similarity * group.n_runs - 1e-9) & (hits > 0)):
+                found[int(d)].update(group.like_whole(runs[words.first[d] : words.first[d] + n_runs[d]]))
         chosen = hits >= min(g.least for g in groups)
         keep = np.flatnonzero(chosen[doc[: len(runs)]])
         if not len(keep):
