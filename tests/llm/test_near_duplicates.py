@@ -50,7 +50,14 @@ def test_keep_one_keeps_columns_and_the_first_of_each_group(spark):
     docs = odd_table(spark, rows)
     kept = near_duplicates.keep_one(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == {d for d, (_, c) in brute_force(rows, 5).items() if d == c}
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(d for d, (_, c) in brute_force(rows, 5).items() if d == c)
+
+
+def test_keep_one_of_repeated_rows_and_rows_without_id(spark):
+    text = [" ".join(f"{x}{i}" for i in range(60)) for x in "abc"]
+    rows = [(5, text[0])] * 3 + [(None, text[0]), (None, text[1]), (None, text[1]), (None, text[1] + " more"), (7, text[2]), (9, text[2]), (8, ""), (8, "")]
+    kept = near_duplicates.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text[:1]) for r in kept) == [(0, "b"), (5, "a"), (7, "c"), (8, "")]
 
 
 def test_empty_table(spark):

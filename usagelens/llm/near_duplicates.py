@@ -164,6 +164,16 @@ def link_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> Dat
 
 
 def keep_one(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
-    """The documents without near copies, and the smallest id of each group, with all their columns."""
-    dropped = link_groups(docs, width, similarity).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    """The documents without near copies, and the smallest id of each group, with all their columns.
+
+    Of rows that repeat both doc_id and text one is kept. Rows without a doc_id are
+    compared like all others, named by a hash of their text above usual ids, so that
+    a copy with a doc_id is kept before them.
+    """
+    unnamed = F.xxhash64("text").bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
+    named = docs.withColumn("_name", F.coalesce("doc_id", unnamed))
+    groups = link_groups(named.select(F.col("_name").alias("doc_id"), "text"), width, similarity)
+    rows = groups.groupBy(F.col("doc_id").alias("_name")).agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n"))
+    single = named.join(rows.where("NOT kept OR n > 1").select("_name"), "_name", "left_anti")
+    repeated = named.join(rows.where("kept AND n > 1").select("_name"), "_name", "left_semi")
+    return single.union(repeated.dropDuplicates(["_name", "text"]).select(single.columns)).select(docs.columns)
