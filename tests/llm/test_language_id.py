@@ -30,11 +30,20 @@ def test_marginals_equal_all_label_sequences():
 
 def test_held_out_accuracy(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
-    field = language_id.fit(docs.where("doc_id % 4 != 0"), sample=200)
+    field = language_id.fit(docs.where("doc_id % 4 != 0"), per_language=50)
     got = language_id.identify(docs.where("doc_id % 4 = 0"), field).join(docs, "doc_id")
     assert got.select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 
+def test_rare_language_is_learned(spark):
+    # Two made-up languages, one of them in 2 of 3,000 documents.
+    docs = [(i, "kolo mako tolo pako " * 3, "aa") for i in range(2998)] + [(i, "strin grint blist " * 3, "bb") for i in (5000, 5001)]
+    field = language_id.fit(spark.createDataFrame(docs, "doc_id long, text string, lang string"))
+    assert field.languages == ["aa", "bb"]
+    got = language_id.identify(spark.createDataFrame([(1, "grint strin blist")], "doc_id long, text string"), field).first()
+    assert got.lang_pred == "bb"
+
+
 def test_switched_and_odd_texts(spark):
     # Two made-up languages.
     a, b = "kolo mako tolo pako " * 10, "strin grint blist "

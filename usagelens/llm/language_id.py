@@ -6,7 +6,7 @@ and its byte trigrams; a matrix of learned transitions says how readily one lang
 follows another. Forward-backward gives every word's probabilities, and a document
 gets the language with the largest share of its words.
 
-The field is trained on a bounded sample of labelled documents: stretches of texts
+The field is trained on a bounded number of labelled documents of each language: stretches of texts
 in different languages are strung together, so that switches are learned too. Words
 are runs of letters, with A-Z lower-cased. A text that is null or has no letter is
 ``und`` with a score of 0, as is every text if no labelled document was given.
@@ -20,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagelens.llm.sequences import Runs, byte_codes, portions, ranges, text_buffers, words_of
@@ -149,10 +149,16 @@ def train(texts: list[str], languages: list[str], rounds: int = 40, seed: int =
     return Field(names, weights, moves)
 
 
-def fit(labelled: DataFrame, sample: int = 600) -> Field:
-    """Train on at most ``sample`` of the documents with a text and a lang, taken by the hash of their id."""
-    known = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang", F.xxhash64("doc_id").alias("draw"))
-    rows = known.orderBy("draw", F.xxhash64("text"), "lang").limit(sample).collect()
+def fit(labelled: DataFrame, per_language: int = 150) -> Field:
+    """Train on at most ``per_language`` different documents of each lang, of those with a text, taken by the hash of their id."""
+    known = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
+    known = known.select("text", "lang", F.struct(F.xxhash64("doc_id").alias("id"), F.xxhash64("text").alias("text")).alias("draw"))
+    place = F.dense_rank().over(Window.partitionBy("lang").orderBy("draw"))
+    drawn = known.select("lang", "draw").withColumn("place", place).where(F.col("place") <= per_language)
+    # Only hashes are ranked; the texts are read once the last draw of each language is known.
+    last = drawn.groupBy("lang").agg(F.max("draw").alias("last"))
+    rows = known.join(F.broadcast(last), "lang").where("draw <= last").select("text", "lang", "draw").dropDuplicates(["lang", "draw"]).collect()
+    rows.sort(key=lambda r: (r["draw"], r["lang"]))
     return train([r["text"] for r in rows], [r["lang"] for r in rows])
 
 
