@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 
 from usagelens.llm import (
     decontamination,
+    fingerprint_groups,
     language_id,
     language_model,
+    manifest,
     near_duplicates,
     packing,
     quality_rules,
     repeated_bytes,
     repeated_words,
     secret_scan,
+    token_alignment,
     url_filter,
 )
 from usagelens.sources.tables import read_table
@@ -107,3 +110,27 @@ def predicted_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, by pairs of neighbouring words."""
     return near_duplicates.link_groups(read_table(spark, source_dir, "documents"), width=2)
+
+
+def token_alignments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How two tokenizers cut each text, and how usual the links between their ids are in the corpus."""
+    found = token_alignment.align(read_table(spark, source_dir, "documents"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def documents_proven(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Proofs that the documents belong to one root digest, tried on texts of which half lost their line breaks."""
+    docs = read_table(spark, source_dir, "documents")
+    leaf = lambda text: manifest.leaf([*[F.col(c) for c in ("doc_id", "source", "lang", "n_chars")], text])
+    altered = (F.crc32(F.col("doc_id").cast("string")) % 2 == 0) & F.contains("text", F.lit("\n"))
+    now = F.when(altered, leaf(F.replace("text", F.lit("\n"), F.lit("")))).otherwise(F.col("leaf"))
+    found = manifest.prove(docs.withColumn("leaf", leaf(F.col("text"))).withColumn("leaf_now", now), "leaf", keep=["leaf_now"])
+    siblings = F.array_join(F.transform("proof", lambda level: F.concat(level["left"], level["right"])), "")
+    folded = found.withColumn("folded_root", manifest.fold(F.col("leaf_now"), F.col("proof")))
+    verified = (F.col("folded_root") == F.col("root")).alias("verified")
+    return folded.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", verified)
+
+
+def fingerprint_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of each document whose SimHash fingerprints differ in at most three bits."""
+    return fingerprint_groups.link_groups(read_table(spark, source_dir, "documents"))
