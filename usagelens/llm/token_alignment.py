@@ -62,12 +62,11 @@ class Encoders:
         self.fast = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=plain, special_tokens={})
         self.slow = Tokenizer.from_file(byte_path)
         self.slow.encode_special_tokens = True
-        self.a_bytes = {i: t for t, i in plain.items()}
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=piece_path)
         names = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
         self.b_bytes = [bytes([int(m[1], 16)]) if (m := PIECE_BYTE.fullmatch(p)) else p.replace("▁", " ").encode() for p in names]
-        self.a_sizes = np.zeros(max(self.a_bytes) + 1, np.int64)
-        self.a_sizes[list(self.a_bytes)] = [len(t) for t in self.a_bytes.values()]
+        self.a_sizes = np.zeros(max(plain.values()) + 1, np.int64)
+        self.a_sizes[list(plain.values())] = [len(t) for t in plain]
         self.b_sizes = np.array([len(t) for t in self.b_bytes])
 
     def encode(self, text: str | None, at_once: int = SLICE) -> tuple[np.ndarray, np.ndarray]:
@@ -82,8 +81,8 @@ class Encoders:
             gaps = len(part) >= 5000 and LONG_GAP.search(part)
             ids = self.slow.encode(spaced, add_special_tokens=False).ids if gaps else self.fast.encode_ordinary(spaced)
             own = self.pieces.encode(part)
-            whole = spaced.encode()
-            if b"".join(map(self.a_bytes.__getitem__, ids)) != whole or b"".join(map(self.b_bytes.__getitem__, own)) != whole:
+            # A byte-level vocabulary holds every byte, so only the pieces can fail to give the text back.
+            if b"".join(map(self.b_bytes.__getitem__, own)) != spaced.encode():
                 return a[0], b[0]
             a.append(np.array(ids, np.int32))
             b.append(np.array(own, np.int32))
@@ -96,7 +95,7 @@ def encoders(byte_path: str, piece_path: str) -> Encoders:
     return Encoders(byte_path, piece_path)
 
 
-def common_ends(a_ends: np.ndarray, b_ends: np.ndarray, span: int = 1 << 16) -> tuple[np.ndarray, np.ndarray]:
+def common_ends(a_ends: np.ndarray, b_ends: np.ndarray, span: int = 1 << 12) -> tuple[np.ndarray, np.ndarray]:
     """Number of A and of B tokens up to each offset where both sides end; dictionaries hold ``span`` bytes at a time."""
     cuts_a, cuts_b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     limits = np.arange(span, int(a_ends[-1]) + span, span) if len(a_ends) else np.zeros(0, np.int64)
@@ -105,8 +104,8 @@ def common_ends(a_ends: np.ndarray, b_ends: np.ndarray, span: int = 1 << 16) ->
         at_a = dict(zip(a_ends[from_a:to_a].tolist(), range(from_a + 1, to_a + 1)))
         at_b = dict(zip(b_ends[from_b:to_b].tolist(), range(from_b + 1, to_b + 1)))
         common = sorted(at_a.keys() & at_b.keys())
-        cuts_a.append(np.array([at_a[end] for end in common], np.int64))
-        cuts_b.append(np.array([at_b[end] for end in common], np.int64))
+        cuts_a.append(np.fromiter(map(at_a.__getitem__, common), np.int64, len(common)))
+        cuts_b.append(np.fromiter(map(at_b.__getitem__, common), np.int64, len(common)))
         from_a, from_b = to_a, to_b
     return np.concatenate(cuts_a), np.concatenate(cuts_b)
 
@@ -117,7 +116,8 @@ def links(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     Two tokens share one unbroken stretch that ends where either of them ends, so each
     different end stands for one link.
     """
-    ends = np.union1d(a_ends, b_ends)
+    ends = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+    ends = ends[np.diff(ends, prepend=-1) > 0]
     return np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
 
 
