@@ -7,7 +7,7 @@ dictionaries hold, in order, cut the two id lists into groups that spell the sam
 Within a group every pair of tokens whose bytes overlap is a link. Last, each link is
 weighed by the number of documents in the whole corpus that link the same two ids.
 
-Documents are taken in blocks of a few megabytes. A block keeps its links as numbers
+Documents are taken in blocks of about a megabyte. A block keeps its links as numbers
 into the list of its different id pairs, so only that list is joined with the totals
 of the corpus: a pair that stands in every document is one row a block.
 
@@ -23,7 +23,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -60,8 +60,7 @@ class Encoders:
         letters, special = byte_letters(), {t["id"] for t in described["added_tokens"]}
         plain = {bytes(map(letters.__getitem__, t)): i for t, i in described["model"]["vocab"].items() if i not in special}
         self.fast = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=plain, special_tokens={})
-        self.slow = Tokenizer.from_file(byte_path)
-        self.slow.encode_special_tokens = True
+        self.byte_path = byte_path
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=piece_path)
         names = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
         self.b_bytes = [bytes([int(m[1], 16)]) if (m := PIECE_BYTE.fullmatch(p)) else p.replace("▁", " ").encode() for p in names]
@@ -69,6 +68,13 @@ class Encoders:
         self.a_sizes[list(plain.values())] = [len(t) for t in plain]
         self.b_sizes = np.array([len(t) for t in self.b_bytes])
 
+    @cached_property
+    def slow(self) -> Tokenizer:
+        """The same vocabulary in a tokenizer that copes with long gaps; read only when a text has one."""
+        tokenizer = Tokenizer.from_file(self.byte_path)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
     def encode(self, text: str | None, at_once: int = SLICE) -> tuple[np.ndarray, np.ndarray]:
         """Ids of both tokenizers, or none at all if either doesn't give the text back."""
         a, b = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
@@ -187,7 +193,7 @@ def align(
         row = pa.struct([(n, pa.string() if n.startswith("groups") else pa.int64()) for n in names])
         types = {"documents": pa.list_(row), "pairs": pa.list_(pa.int64()), "holders": pa.list_(pa.int64()), "links": pa.binary()}
         for batch in batches:
-            for part in portions(batch, limit=4 * SLICE):
+            for part in portions(batch, limit=SLICE):
                 found = aligned_block(part, encoders(*paths), with_groups)
                 yield pa.RecordBatch.from_arrays([pa.array([found[n]], t) for n, t in types.items()], list(types))
 
