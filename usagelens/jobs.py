@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from usagelens.config import DEFAULTS, Params
 from usagelens.operators.joins import fits_broadcast
-from usagelens.plans import cohorts, composition, ingest, items, merge, origins, quality, scoring, tiers, trends
+from usagelens.plans import cohorts, composition, ingest, items, merge, merged, origins, quality, scoring, tiers, trends
 from usagelens.sources import csv_reports
 from usagelens.streaming import usage_stream
 from usagelens.sources.tables import (
@@ -34,10 +34,10 @@ from usagelens.sources.tables import (
 class _Peers:
     """The peer cohort and its scored items, built once per job."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, params: Params):
+    def __init__(self, items: DataFrame, registry: DataFrame, params: Params):
         self.params = params
-        self.items = read_table(spark, source_dir, ITEM_REPORTS)
-        self.registry = read_table(spark, source_dir, PLATFORM_REGISTRY)
+        self.items = items
+        self.registry = registry
         self.lines = cohorts.publication_year_lines(self.items, params)
         self.cohort = cohorts.peer_cohort(self.lines, self.registry, params)
         # A cohort holds at most one row per registered platform; the registry
@@ -80,17 +80,21 @@ class _Peers:
         return tiers.platform_scorecard(self.flags())
 
 
+def _peers(spark: SparkSession, source_dir: str, params: Params) -> _Peers:
+    return _Peers(read_table(spark, source_dir, ITEM_REPORTS), read_table(spark, source_dir, PLATFORM_REGISTRY), params)
+
+
 # Cohorts -----------------------------------------------------------------
 
 
 def peer_cohort(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Registered platforms of the chosen kind with many listed items, largest first."""
-    return _Peers(spark, source_dir, params).cohort
+    return _peers(spark, source_dir, params).cohort
 
 
 def reported_cohort(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Peer platforms with more than ``scored_over`` scored items."""
-    return cohorts.reported_cohort(_Peers(spark, source_dir, params).scorecard(), params)
+    return cohorts.reported_cohort(_peers(spark, source_dir, params).scorecard(), params)
 
 
 # Scores ------------------------------------------------------------------
@@ -100,94 +104,111 @@ def first_year_downloads(
     spark: SparkSession, source_dir: str, params: Params = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """First-year score of each peer item, written as a table and read back."""
-    scores = _Peers(spark, source_dir, params).scores()
+    scores = _peers(spark, source_dir, params).scores()
     return publish_table(scores, output_dir or table_path(spark, "first_year_downloads"))
 
 
 def monthly_series(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Dense monthly downloads and running totals of peer items."""
-    return scoring.monthly_series(_Peers(spark, source_dir, params).months(), params)
+    return scoring.monthly_series(_peers(spark, source_dir, params).months(), params)
 
 
 def first_period_usage_by_rows(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """First-year score taken at the twelfth merged row after the first download."""
-    p = _Peers(spark, source_dir, params)
+    p = _peers(spark, source_dir, params)
     return scoring.first_period_by_rows(p.lines, p.cohort, params, p.small)
 
 
 def score_unit_differences(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Peer items whose score by merged rows differs from their score by months."""
-    p = _Peers(spark, source_dir, params)
+    p = _peers(spark, source_dir, params)
     return scoring.score_unit_differences(p.scores(), scoring.first_period_by_rows(p.lines, p.cohort, params, p.small))
 
 
+# Merged reports ----------------------------------------------------------
+
+
+def merged_item_table(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Items of the chosen publication years, one row per item key with a column for each reported month."""
+    lines = cohorts.publication_year_lines(read_table(spark, source_dir, ITEM_REPORTS), params)
+    return merged.merged_items(lines, params)
+
+
+def yearly_reports_joined(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """The item reports of all years joined in full on the item key, repeated keys in every combination."""
+    steps = table_path(spark, f"steps/yearly_reports-{uuid.uuid4().hex[:8]}")
+    lines = publish_table(cohorts.publication_year_lines(read_table(spark, source_dir, ITEM_REPORTS), params), f"{steps}/lines")
+    reports = {year: merged.yearly_report(lines, year) for year in params.report_years}
+    return merged.joined_reports(reports, step=lambda df: publish_table(df, f"{steps}/joined"))
+
+
 # Tiers -------------------------------------------------------------------
 
 
 def type_thresholds(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Exact score percentiles per item type over the peer cohort."""
-    return tiers.type_thresholds(_Peers(spark, source_dir, params).scores())
+    return tiers.type_thresholds(_peers(spark, source_dir, params).scores())
 
 
 def approx_type_thresholds(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Sketch-based score percentiles per item type, for very large inputs."""
-    return tiers.approx_type_thresholds(_Peers(spark, source_dir, params).scores(), params.approx_error)
+    return tiers.approx_type_thresholds(_peers(spark, source_dir, params).scores(), params.approx_error)
 
 
 def tier_flags(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Top-10, top-25 and top-50 flags of each scored item within its type."""
-    return _Peers(spark, source_dir, params).flags()
+    return _peers(spark, source_dir, params).flags()
 
 
 def platform_tier_scorecard(
     spark: SparkSession, source_dir: str, params: Params = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Share of each peer platform's items in each tier, written as a table."""
-    card = _Peers(spark, source_dir, params).scorecard()
+    card = _peers(spark, source_dir, params).scorecard()
     return publish_table(card, output_dir or table_path(spark, "platform_tier_scorecard"))
 
 
 def platform_tiers_by_type(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Tier counts and shares per peer platform and item type."""
-    return tiers.platform_tiers_by_type(_Peers(spark, source_dir, params).flags())
+    return tiers.platform_tiers_by_type(_peers(spark, source_dir, params).flags())
 
 
 def platform_scorecard_by_publication_year(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """The scorecard of each publication year, to see whether a platform's standing holds."""
-    return tiers.scorecard_by_publication_year(_Peers(spark, source_dir, params).yearly_flags())
+    return tiers.scorecard_by_publication_year(_peers(spark, source_dir, params).yearly_flags())
 
 
 def type_threshold_drift(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """How each item type's median and 90th percentile score move between publication years."""
-    scores = _Peers(spark, source_dir, params).yearly_scores()
+    scores = _peers(spark, source_dir, params).yearly_scores()
     return tiers.threshold_drift(tiers.type_thresholds(scores, ("publication_year", "item_type")))
 
 
 def focus_peer_type_gap(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Tier shares of the focus platforms against the whole peer cohort, per common item type."""
-    p = _Peers(spark, source_dir, params)
+    p = _peers(spark, source_dir, params)
     return tiers.focus_type_gap(p.flags(), composition.common_item_types(p.stored_scores, params), params)
 
 
 def platform_tier_bands(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Four disjoint tier bands of each reported platform."""
-    return tiers.tier_bands(_Peers(spark, source_dir, params).scorecard(), params)
+    return tiers.tier_bands(_peers(spark, source_dir, params).scorecard(), params)
 
 
 def band_stack_bounds(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Stacked lower and upper bounds of the tier bands."""
-    bands = tiers.tier_bands(_Peers(spark, source_dir, params).scorecard(), params)
+    bands = tiers.tier_bands(_peers(spark, source_dir, params).scorecard(), params)
     return tiers.band_stack_bounds(bands)
 
 
 def top_items_per_platform(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Highest-scoring items of each peer platform, ties kept."""
-    return tiers.top_items(_Peers(spark, source_dir, params).scores(), params.top_items)
+    return tiers.top_items(_peers(spark, source_dir, params).scores(), params.top_items)
 
 
 def score_percentile_rank(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Percentile rank of each item's score within its type."""
-    return tiers.score_percentile_rank(_Peers(spark, source_dir, params).scores(), params)
+    return tiers.score_percentile_rank(_peers(spark, source_dir, params).scores(), params)
 
 
 # Type mix ----------------------------------------------------------------
@@ -195,7 +216,7 @@ def score_percentile_rank(spark: SparkSession, source_dir: str, params: Params =
 
 def common_item_types(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Item types with the most scored items, ties kept."""
-    return composition.common_item_types(_Peers(spark, source_dir, params).scores(), params)
+    return composition.common_item_types(_peers(spark, source_dir, params).scores(), params)
 
 
 def _type_mix(p: _Peers) -> DataFrame:
@@ -207,12 +228,12 @@ def _type_mix(p: _Peers) -> DataFrame:
 
 def platform_type_mix(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Share of each common item type among a reported platform's scored items."""
-    return _type_mix(_Peers(spark, source_dir, params))
+    return _type_mix(_peers(spark, source_dir, params))
 
 
 def type_mix_order(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Presentation order of the common item types by mean share."""
-    return composition.type_mix_order(_type_mix(_Peers(spark, source_dir, params)))
+    return composition.type_mix_order(_type_mix(_peers(spark, source_dir, params)))
 
 
 def item_type_composition(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
@@ -243,13 +264,13 @@ def focus_origins_by_type(
 
 def peer_origins(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Top downloading countries of the peer cohort, theses and other items."""
-    p = _Peers(spark, source_dir, params)
+    p = _peers(spark, source_dir, params)
     return origins.peer_origins(_country_rows(spark, source_dir), p.cohort, params, p.small)
 
 
 def country_origin_comparison(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Top countries of both focus platforms and of the peers' theses and other items."""
-    p = _Peers(spark, source_dir, params)
+    p = _peers(spark, source_dir, params)
     return origins.origin_comparison(_country_rows(spark, source_dir), p.cohort, params, p.small)
 
 

@@ -68,3 +68,18 @@ def attach(
     renamed = other.select(*[F.col(c).alias(f"_k_{c}") for c in on], *[c for c in other.columns if c not in on])
     joined = df.join(renamed, _condition(df, renamed, on, null_safe), how)
     return joined.drop(*[f"_k_{c}" for c in on])
+
+
+def full_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Full join on nullable keys: NULL meets NULL, and repeated keys give every combination.
+
+    Spark splits a key with very many rows over several tasks in inner and anti joins, but
+    not in a full join. So the matching rows and the rows of either side alone are joined
+    one by one and put together. The other columns of both sides must have different names.
+    """
+    named = [c for c in right.columns if c not in on]
+    r = right.select(*[F.col(c).alias(f"_k_{c}") for c in on], *named)
+    both = left.join(r, _condition(left, r, on, True)).drop(*[f"_k_{c}" for c in on])
+    only_left = keep_keys(left, right, on, null_safe=True, how="left_anti")
+    only_right = keep_keys(right, left, on, null_safe=True, how="left_anti")
+    return both.unionByName(only_left, allowMissingColumns=True).unionByName(only_right, allowMissingColumns=True)

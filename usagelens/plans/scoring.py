@@ -13,12 +13,15 @@ sum reuses that partitioning.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagelens.config import DEFAULTS, ITEM_KEY, Params
 from usagelens.operators.joins import keep_keys
 from usagelens.operators.reshape import unpivot_months
+from usagelens.plans.merged import merged_items, month_labels
 
 ITEM = ("platform", "item_type", "item_id")
 
@@ -116,48 +119,37 @@ def first_period_by_rows(lines: DataFrame, peers: DataFrame, params: Params = DE
     Columns: item_id, platform, item_type, metric, end_month, score, n_keys.
     """
     on_peers = keep_keys(lines.where(F.col("item_id").isNotNull()), peers, ["platform"], broadcast=small_peers)
-    key = ["platform", *ITEM_KEY]
-    cells = unpivot_months(on_peers, [*key, "report_year"])
-    per_key = cells.groupBy(*key, "month").agg(
-        F.sum("downloads").alias("downloads"), F.min("report_year").alias("report_year")
-    )
-    per_key = per_key.where(F.col("month") <= F.lit(params.observed_through))
-    # Months of report years a key does not appear in are empty cells of its
-    # merged row. They are generated per row: the key's first present month
-    # also covers the months from the start of the reports, and every present
-    # month covers those up to the next one.
-    by_key = Window.partitionBy(*key).orderBy("month")
-    per_key = per_key.withColumn("first_report_year", F.min("report_year").over(Window.partitionBy(*key)))
-    per_key = per_key.withColumn("_next", F.lead("month").over(by_key))
-    per_key = per_key.withColumn("_prev", F.lag("month").over(by_key))
-    reports_start = F.make_date(F.lit(min(params.report_years)), F.lit(1), F.lit(1))
-    fill_from = F.when(F.col("_prev").isNull(), F.least(reports_start, F.col("month"))).otherwise(F.col("month"))
-    fill_to = F.coalesce(F.add_months(F.col("_next"), -1), F.lit(params.observed_through))
-    dense = per_key.withColumn("_m", F.explode(F.sequence(fill_from, fill_to, F.expr("INTERVAL 1 MONTH"))))
-    dense = dense.select(
-        *[F.col(c) for c in key],
-        "first_report_year",
-        F.col("_m").alias("month"),
-        F.when(F.col("_m") == F.col("month"), F.col("downloads")).alias("downloads"),
-    )
-    order = [F.col("month").asc(), F.col("first_report_year").asc()] + [F.col(c).asc_nulls_first() for c in key]
-    w = Window.partitionBy("item_id").orderBy(*order)
-    running = dense.withColumn(
-        "running_total",
-        F.sum(F.coalesce("downloads", F.lit(0))).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    merged = merged_items(on_peers, params)
+    # Titles and authors order the keys of an id once; from here on rows carry the key's number.
+    order = [F.col("first_report_year"), *[F.col(c).asc_nulls_first() for c in ("platform", *ITEM_KEY)]]
+    by_id = Window.partitionBy("item_id")
+    months = [
+        F.struct(F.lit(dt.date(year, j, 1)).alias("month"), F.col(label).alias("downloads"))
+        for year in params.report_years
+        for j, label in enumerate(month_labels(year), start=1)
+        if dt.date(year, j, 1) <= params.observed_through
+    ]
+    numbered = merged.select(
+        "item_id",
+        "platform",
+        "item_type",
+        "metric",
+        F.row_number().over(by_id.orderBy(*order)).alias("key_number"),
+        F.count(F.lit(1)).over(by_id).alias("n_keys"),
+        F.array(*months).alias("months"),
     )
-    after_first = running.where(F.col("running_total") >= 1)
-    numbered = after_first.withColumn("ordinal", F.row_number().over(w))
-    n_keys = F.size(F.collect_set(F.struct(*key)).over(Window.partitionBy("item_id")))
-    picked = numbered.withColumn("n_keys", n_keys).where(F.col("ordinal") == params.horizon)
-    return picked.select(
+    cells = numbered.withColumn("cell", F.explode("months")).drop("months").select("*", "cell.month", "cell.downloads").drop("cell")
+    w = by_id.orderBy("month", "key_number")
+    running = cells.withColumn("running_total", F.sum(F.coalesce("downloads", F.lit(0))).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    after_first = running.where(F.col("running_total") >= 1).withColumn("ordinal", F.row_number().over(w))
+    return after_first.where(F.col("ordinal") == params.horizon).select(
         "item_id",
         "platform",
         "item_type",
         "metric",
         F.col("month").alias("end_month"),
         F.col("running_total").cast("long").alias("score"),
-        F.col("n_keys").cast("long").alias("n_keys"),
+        "n_keys",
     )
 
 
