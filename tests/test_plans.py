@@ -23,6 +23,11 @@ WRITERS = {
     "incremental_usage_merge",
     "usage_stream_ingest",
     "csv_report_roundtrip",
+    "scorecard_from_csv",
+    "country_comparison_from_csv",
+    "full_comparison_run",
+    "yearly_reports_joined",
+    "surviving_item_catalog",
 }
 NAMES = sorted(
     n

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from usagelens.config import DEFAULTS, Params
 from usagelens.operators.joins import fits_broadcast
 from usagelens.plans import cohorts, composition, ingest, items, merge, merged, origins, quality, scoring, tiers, trends
-from usagelens.sources import csv_reports
+from usagelens.sources import csv_reports, csv_results
 from usagelens.streaming import usage_stream
 from usagelens.sources.tables import (
     COUNTRY_REPORTS,
@@ -526,13 +526,86 @@ def csv_report_roundtrip(
     """Write each delivered item file as CSV with its own header and read the tree back by label."""
     root = output_dir or table_path(spark, f"csv_roundtrip/run-{uuid.uuid4().hex}")
     files = read_table(spark, source_dir, REPORT_FILES)
-    csv_reports.write_item_files(read_table(spark, source_dir, ITEM_REPORTS), files, root)
-    rows = csv_reports.read_item_files(spark, root)
+    csv_reports.write_report_files(read_table(spark, source_dir, ITEM_REPORTS), files, root)
+    rows = csv_reports.read_report_files(spark, root)
     names = files.where(F.col("report_kind") == "items").select(F.col("file_id"), F.col("file_name"), F.col("report_year").alias("_year"))
     joined = rows.withColumn("file_name", csv_reports.delivered_name(F.col("file_path"), root)).join(names, "file_name", "left")
     return joined.select(
         "file_id",
-        F.coalesce(F.col("file_report_year"), F.col("_year")).alias("report_year"),
+        F.coalesce(F.col("_year"), F.col("file_report_year")).alias("report_year"),
         *csv_reports.TEXT_COLUMNS,
         *csv_reports.NUMBER_COLUMNS,
     )
+
+
+# The comparison from files ----------------------------------------------
+
+
+def scorecard_from_csv(
+    spark: SparkSession, reports_dir: str, registry_file: str, params: Params = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """The platform comparison from CSV to CSV; returns the scorecard as written.
+
+    Item reports are all CSV files below ``reports_dir``. ``output_dir`` gets the results
+    ``item_scores`` and ``platform_scorecard``, replaced together.
+    """
+    rows = csv_reports.read_report_files(spark, reports_dir).withColumnRenamed("file_report_year", "report_year")
+    # Parsed once; the cohort and the scores both read the lines.
+    lines = publish_table(rows.drop("file_path", "bad_counts"), table_path(spark, f"steps/csv_lines-{uuid.uuid4().hex[:8]}"))
+    p = _Peers(lines, csv_reports.read_registry(spark, registry_file), params)
+    results = {"item_scores": p.stored_scores, "platform_scorecard": p.scorecard()}
+    return csv_results.publish_csv(results, output_dir or table_path(spark, "csv_results"))["platform_scorecard"]
+
+
+def country_comparison_from_csv(
+    spark: SparkSession, reports_dir: str, source_dir: str, params: Params = DEFAULTS, name: str = r"\.csv$"
+) -> DataFrame:
+    """Top download origins from the country report CSVs below ``reports_dir`` whose base name matches ``name``.
+
+    The peer platforms come from the tables of ``source_dir``. Equal lines of one file
+    count once, equal lines of different files each count.
+    """
+    rows = csv_reports.read_report_files(spark, reports_dir, csv_reports.COUNTRY_FILES, name).drop("bad_counts").distinct()
+    p = _peers(spark, source_dir, params)
+    return origins.origin_comparison(rows, p.cohort, params, p.small)
+
+
+def full_comparison_run(
+    spark: SparkSession, source_dir: str, params: Params = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Publish item scores and scorecard together as CSV; returns the numbers behind all charts in one table.
+
+    Everything is computed before anything is published, and earlier results are replaced
+    only when both new ones are complete.
+    """
+    steps = table_path(spark, f"steps/comparison-{uuid.uuid4().hex[:8]}")
+    p = _peers(spark, source_dir, params)
+    scores, card = p.stored_scores, publish_table(p.scorecard(), f"{steps}/scorecard")
+    common = composition.common_item_types(scores, params)
+    mix = composition.platform_type_mix(scores, cohorts.reported_cohort(card, params), common, params, p.small)
+    countries = origins.origin_comparison(_country_rows(spark, source_dir), p.cohort, params, p.small)
+    charts = composition.chart_numbers(tiers.tier_bands(card, params), publish_table(mix, f"{steps}/mix"), countries)
+    charts = publish_table(charts, f"{steps}/charts")
+    csv_results.publish_csv({"item_scores": scores, "platform_scorecard": card}, output_dir or table_path(spark, "csv_results"))
+    return charts
+
+
+# Comparisons between platforms -------------------------------------------
+
+
+def comparable_platforms(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """How alike every two reported platforms are in size and in their mix of item types."""
+    mix = publish_table(_type_mix(_peers(spark, source_dir, params)), table_path(spark, f"steps/mix-{uuid.uuid4().hex[:8]}"))
+    return composition.comparable_platforms(mix)
+
+
+def scoring_attrition(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Per peer platform, how many items get no first-year score, and why."""
+    p = _peers(spark, source_dir, params)
+    return scoring.scoring_attrition(p.lines, p.cohort, params, p.small)
+
+
+def author_reach(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Scored items, first-year downloads and top-tenth items of each author on each peer platform."""
+    p = _peers(spark, source_dir, params)
+    return tiers.author_reach(p.flags(), p.scoring_lines())

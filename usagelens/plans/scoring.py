@@ -192,3 +192,27 @@ def score_unit_differences(by_months: DataFrame, by_rows: DataFrame) -> DataFram
         "rows_end",
         "n_keys",
     )
+
+
+def scoring_attrition(lines: DataFrame, peers: DataFrame, params: Params = DEFAULTS, small_peers: bool = False) -> DataFrame:
+    """Why listed items of the peer platforms get no first-year score, counted per platform.
+
+    ``lines`` are the distinct lines of the chosen publication years, ``peers`` the cohort.
+    Each item is in one of four counts: no line of the scoring metric, such lines but no
+    month with downloads, a first year that ends after the last reported month, or scored.
+    """
+    listed = keep_keys(lines, peers, ["platform"], broadcast=small_peers)
+    scoring = F.col("metric") == params.metric
+    cells = unpivot_months(listed.where("item_id IS NOT NULL").withColumn("scoring", F.coalesce(scoring, F.lit(False))), [*ITEM, "scoring"])
+    months = cells.groupBy(*ITEM, "month").agg(F.max("scoring").alias("scoring"), F.sum(F.when(F.col("scoring"), F.col("downloads"))).alias("downloads"))
+    items = months.groupBy(*ITEM).agg(F.max("scoring").alias("scoring"), F.min(F.when(F.col("downloads") > 0, F.col("month"))).alias("first_month"))
+    ends = F.add_months("first_month", params.horizon - 1)
+    state = F.when(~F.col("scoring"), "n_other_metric").when(F.col("first_month").isNull(), "n_never_downloaded")
+    state = state.when(ends > F.lit(params.observed_through), "n_too_recent").otherwise("n_scored")
+    states = ("n_other_metric", "n_never_downloaded", "n_too_recent", "n_scored")
+    counted = items.withColumn("state", state).groupBy(F.col("platform").alias("_p")).agg(
+        F.count(F.lit(1)).alias("n_items"), *[F.count_if(F.col("state") == s).alias(s) for s in states]
+    )
+    unnamed = listed.groupBy(F.col("platform").alias("_q")).agg(F.count_if(F.col("item_id").isNull()).alias("n_lines_without_id"))
+    out = peers.select("platform").join(counted, F.col("platform") == F.col("_p"), "left").join(unnamed, F.col("platform") == F.col("_q"), "left")
+    return out.select("platform", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_items", *states, "n_lines_without_id")])

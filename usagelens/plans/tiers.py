@@ -227,3 +227,20 @@ def score_percentile_rank(scores: DataFrame, params: Params = DEFAULTS) -> DataF
     )
     joined = attach(scores, ranked, ["item_type", "score"])
     return joined.select("platform", "item_type", "item_id", "score", "pct_rank")
+
+
+def author_reach(flags: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per platform and author: scored items, the sum of their scores, and how many are in the top tenth of their type.
+
+    ``lines`` are those that the scores were made from; an item's authors are all names in
+    any of them, separated by semicolons. Names are compared as written, but for white
+    space around them. An item counts in full for each author.
+    """
+    item = ["platform", "item_type", "item_id"]
+    texts = lines.select(*item, "authors").distinct()
+    names = texts.select(*item, F.explode(F.split("authors", ";")).alias("author"))
+    names = names.withColumn("author", F.btrim("author", F.lit(" \t\n\x0b\f\r"))).where("author != ''").distinct()
+    named = attach(names, flags.select(*item, "score", "top10"), item)
+    return named.groupBy("platform", "author").agg(
+        F.count(F.lit(1)).alias("n_items"), F.sum("score").cast("long").alias("downloads"), F.sum("top10").cast("long").alias("n_top10")
+    )
