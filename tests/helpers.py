@@ -8,7 +8,7 @@ import math
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("item_reports", "country_reports", "report_files", "platform_registry")
+TABLES = ("item_reports", "country_reports", "report_files", "platform_registry", "item_id_changes")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

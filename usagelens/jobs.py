@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from usagelens.config import DEFAULTS, Params
 from usagelens.operators.joins import fits_broadcast
-from usagelens.plans import cohorts, composition, ingest, items, merge, merged, origins, quality, scoring, tiers, trends
+from usagelens.plans import cohorts, composition, ingest, items, merge, merged, origins, quality, scoring, succession, tiers, trends
 from usagelens.sources import csv_reports, csv_results
 from usagelens.streaming import usage_stream
 from usagelens.sources.tables import (
     COUNTRY_REPORTS,
+    ITEM_ID_CHANGES,
     ITEM_REPORTS,
     PLATFORM_REGISTRY,
     REPORT_FILES,
@@ -609,3 +610,21 @@ def author_reach(spark: SparkSession, source_dir: str, params: Params = DEFAULTS
     """Scored items, first-year downloads and top-tenth items of each author on each peer platform."""
     p = _peers(spark, source_dir, params)
     return tiers.author_reach(p.flags(), p.scoring_lines())
+
+
+def projected_first_year_downloads(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """First-year downloads to expect of peer items that are too recent to be scored."""
+    return scoring.projected_scores(_peers(spark, source_dir, params).months(), params)
+
+
+def item_country_reconciliation(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Whether item reports and country reports tell the same downloads."""
+    return quality.item_country_reconciliation(read_table(spark, source_dir, ITEM_REPORTS), read_table(spark, source_dir, COUNTRY_REPORTS))
+
+
+def surviving_item_catalog(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """The items that remain once merged ids are followed, with the downloads of all their former ids."""
+    steps = table_path(spark, f"steps/succession-{uuid.uuid4().hex[:8]}")
+    latest = publish_table(succession.counting_changes(read_table(spark, source_dir, ITEM_ID_CHANGES)), f"{steps}/latest")
+    ends = succession.survivors(latest, lambda df: publish_table(df, f"{steps}/pointers"))
+    return succession.surviving_items(read_table(spark, source_dir, ITEM_REPORTS), latest, ends, params)

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagelens.config import DEFAULTS, ITEM_KEY, Params
-from usagelens.operators.joins import keep_keys
+from usagelens.functions.columns import share
+from usagelens.operators.joins import attach, keep_keys
 from usagelens.operators.reshape import unpivot_months
 from usagelens.plans.merged import merged_items, month_labels
 
@@ -216,3 +217,45 @@ def scoring_attrition(lines: DataFrame, peers: DataFrame, params: Params = DEFAU
     unnamed = listed.groupBy(F.col("platform").alias("_q")).agg(F.count_if(F.col("item_id").isNull()).alias("n_lines_without_id"))
     out = peers.select("platform").join(counted, F.col("platform") == F.col("_p"), "left").join(unnamed, F.col("platform") == F.col("_q"), "left")
     return out.select("platform", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_items", *states, "n_lines_without_id")])
+
+
+def projected_scores(months: DataFrame, params: Params = DEFAULTS) -> DataFrame:
+    """First-year downloads to expect of items that are too recent to be scored.
+
+    ``months`` has one row per item and month (see ``item_months``). An item's downloads so
+    far are multiplied by how much the scored items of its type gained from the same number
+    of months to the whole first year; a type without scored items takes all of them.
+    Columns: platform, item_type, item_id, first_month, months_seen, downloads_so_far,
+    basis_items, factor, projected.
+    """
+    first = F.min(F.when(F.col("downloads") > 0, F.col("month"))).over(Window.partitionBy(*ITEM))
+    last = F.lit(params.observed_through)
+    started = months.withColumn("first_month", first).where((F.col("month") >= F.col("first_month")) & (F.col("month") <= last))
+    since = lambda end: (12 * (F.year(end) - F.year("first_month")) + F.month(end) - F.month("first_month") + 1).cast("int")
+    used = started.select(*ITEM, "first_month", since(F.col("month")).alias("nth"), since(last).alias("months_seen"), F.coalesce("downloads", F.lit(0)).alias("n"))
+    used = used.where(F.col("nth") <= params.horizon)
+
+    # How many downloads scored items had after each number of months: a few rows per type.
+    scored = used.where(F.col("months_seen") >= params.horizon)
+    gained = scored.groupBy("item_type", "nth").agg(F.sum("n").alias("n"), F.count_if(F.col("nth") == 1).alias("items"))
+    of_type = gained.groupBy("item_type").agg(F.collect_list(F.struct("nth", "n")).alias("by_month"), F.sum("items").alias("basis_items"))
+    overall = gained.groupBy("nth").agg(F.sum("n").alias("n"), F.sum("items").alias("items"))
+    overall = overall.agg(F.collect_list(F.struct("nth", "n")).alias("all_months"), F.coalesce(F.sum("items"), F.lit(0)).alias("all_items"))
+
+    recent = used.where(F.col("months_seen") < params.horizon).groupBy(*ITEM, "first_month", "months_seen").agg(F.sum("n").alias("downloads_so_far"))
+    # One row for all items, so that it can go to every task.
+    (whole,) = overall.collect()
+    fallback = F.array(*[F.struct(F.lit(r["nth"]).alias("nth"), F.lit(r["n"]).cast("long").alias("n")) for r in whole["all_months"]])
+    based = attach(recent, of_type, ["item_type"], how="left")
+    by_month = F.coalesce("by_month", fallback) if whole["all_months"] else F.col("by_month")
+    total = lambda kept: F.aggregate(F.filter(by_month, kept), F.lit(0).cast("long"), lambda a, x: a + x["n"])
+    factor = share(total(lambda x: F.lit(True)), total(lambda x: x["nth"] <= F.col("months_seen")))
+    return based.withColumn("factor", factor).select(
+        *ITEM,
+        "first_month",
+        "months_seen",
+        F.col("downloads_so_far").cast("long").alias("downloads_so_far"),
+        F.coalesce("basis_items", F.lit(whole["all_items"])).cast("long").alias("basis_items"),
+        "factor",
+        (F.col("downloads_so_far") * F.col("factor")).alias("projected"),
+    )

@@ -24,6 +24,7 @@ ITEM_REPORTS = "item_reports"
 COUNTRY_REPORTS = "country_reports"
 REPORT_FILES = "report_files"
 PLATFORM_REGISTRY = "platform_registry"
+ITEM_ID_CHANGES = "item_id_changes"
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
