@@ -57,3 +57,17 @@ def test_leaks_equal_brute_force(spark):
     assert {r.doc_id for r in clean.select("doc_id").collect()} == {d for d, x in want.items() if not x}
     assert decontamination.leaks(docs, benchmark.limit(0)).where("size(items) > 0").count() == 0
     assert decontamination.leaks(spark.createDataFrame([], SCHEMA), benchmark).count() == 0
+
+
+def test_rows_are_judged_apart_whatever_their_id(spark):
+    """Rows without an id, or with one id and different texts, under any number of passes."""
+    items = [(i, " ".join(f"i{i}w{k}" for k in range(20))) for i in range(12)]
+    rows = [(None, "quite clean"), (None, items[0][1]), (5, "clean too"), (5, f"{items[3][1]} and {items[11][1]}"), (5, items[7][1]), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' held_items")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    for per_pass in (100, 3):
+        got = decontamination.leaks(docs, benchmark, items_per_pass=per_pass).collect()
+        held = sorted((r.doc_id or 0, [x.item_id for x in r.items]) for r in got)
+        assert held == [(0, []), (0, []), (0, [0]), (5, []), (5, [3, 11]), (5, [7])]
+        clean = decontamination.keep_clean(docs, benchmark, items_per_pass=per_pass)
+        assert sorted((r.doc_id or 0, r.text or "") for r in clean.collect()) == [(0, ""), (0, "quite clean"), (5, "clean too")] and clean.columns == docs.columns

@@ -138,3 +138,18 @@ def test_keys_in_key_files():
 def test_jobs_read_tables(spark, data_dir):
     for job, table in ((jobs.url_verdicts, "pages"), (jobs.quality_verdicts, "documents"), (jobs.secrets_found, "documents")):
         assert job(spark, f"{data_dir}/odd").count() == spark.read.parquet(f"{data_dir}/odd/{table}.parquet").count()
+
+
+def test_texts_in_languages_without_a_stop_word_list_are_judged_by_the_other_rules(spark):
+    """Ordinary sentences, varied so that they don't repeat; the same texts labelled English have no stop words."""
+    words = {
+        "pl": "wczoraj rano kupiłem świeży chleb oraz kilka dojrzałych jabłek przy starym rynku gdzie zawsze spotykam sąsiadów",
+        "ru": "вчера утром мы купили свежий хлеб потом долго гуляли вдоль реки рядом со старым мостом",
+        "fi": "eilen aamulla ostimme tuoretta leipää sitten kävelimme pitkään joen rannalla vanhan sillan luona",
+        "tr": "dün sabah taze ekmek aldık sonra eski köprünün yanında nehir boyunca uzun süre yürüdük",
+    }
+    texts = {k: " ".join(f"{w}{n or ''}" for n in range(8) for w in v.split()) for k, v in words.items()}
+    rows = [(i, t, lang) for i, (k, t) in enumerate(texts.items()) for lang in (k, f"{k.upper()}-XX", "en", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.lang for r in quality_rules.keep_good(docs).collect()} == {x for k in words for x in (k, f"{k.upper()}-XX")}
+    assert {r.kept for r in quality_rules.judge(docs.drop("lang")).collect()} == {False}

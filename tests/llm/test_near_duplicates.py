@@ -62,3 +62,19 @@ def test_keep_one_of_repeated_rows_and_rows_without_id(spark):
 
 def test_empty_table(spark):
     assert near_duplicates.link_groups(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_successive_versions_of_a_text_are_one_group(spark):
+    """Each version replaces a few words of the one before, so only neighbours are alike."""
+    words = [f"w{i}" for i in range(120)]
+    versions = []
+    for k in range(60):
+        versions.append((100 + k, " ".join(words), "en", "s", 0))
+        words[5 * k % 120 : 5 * k % 120 + 5] = [f"v{k}x{i}" for i in range(5)]
+    got = {r.doc_id: r.component_id for r in near_duplicates.link_groups(spark.createDataFrame(versions, SCHEMA)).collect()}
+    assert got == {d: c for d, (_, c) in brute_force(versions, 5).items()} and set(got.values()) == {100}
+
+
+def test_a_column_with_the_name_of_a_helper_is_kept(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f", "mine"), (2, "a b c d e f", "too")], "doc_id long, text string, row_name string")
+    assert [tuple(r) for r in near_duplicates.keep_one(docs).collect()] == [(1, "a b c d e f", "mine")]
