@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usagelens.llm.sequences import Words, owners, portions, ranges, shingles, text_buffers, words_of
+from usagelens.llm.storage import unused_name
 
 RUN = 5
 #: Similar bags of runs differ in about 10 of 64 bits; 24 is five standard deviations more.
@@ -140,11 +141,16 @@ def find_items(words: Words, index: list[SameLength]) -> dict[int, dict[int, flo
     return found
 
 
-def leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, items_per_pass: int = 20_000) -> DataFrame:
-    """doc_id and ``items``, the (item_id, similarity) that each document holds: one row per document."""
+def with_items(docs: DataFrame, benchmark: DataFrame, name: str, similarity: float = 0.8, items_per_pass: int = 20_000) -> DataFrame:
+    """``docs`` with a column ``name``: the (item_id, similarity) that each row's text holds, in order of the ids.
+
+    Every pass adds what it finds to the row itself, so rows that share a doc_id or have
+    none are judged apart.
+    """
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id IS NOT NULL")
     passes = -(-items.count() // items_per_pass)
-    found = None
+    held = pa.list_(pa.struct([("item_id", pa.int64()), ("similarity", pa.float64())]))
+    out = docs.withColumn(name, F.expr("cast(array() as array<struct<item_id: long, similarity: double>>)"))
     for k in range(passes):
         # Passes are dealt by hash, so each collects about items_per_pass items at most.
         rows = [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k).collect()]
@@ -154,18 +160,22 @@ def leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, items_
             for batch in batches:
                 for part in portions(batch):
                     hits = find_items(words_of(*text_buffers(part.column("text")), lower=True), index.value)
-                    held = [[{"item_id": i, "similarity": v} for i, v in sorted(hits.get(d, {}).items())] for d in range(part.num_rows)]
-                    kind = pa.list_(pa.struct([("item_id", pa.int64()), ("similarity", pa.float64())]))
-                    yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(held, kind)], ["doc_id", "items"])
+                    *others, found = part.columns
+                    if hits:
+                        new = [[{"item_id": i, "similarity": v} for i, v in hits.get(d, {}).items()] for d in range(part.num_rows)]
+                        found = pa.array([sorted(a + b, key=lambda x: x["item_id"]) for a, b in zip(found.to_pylist(), new)], held)
+                    yield pa.RecordBatch.from_arrays([*others, found], batch.schema.names)
+
+        out = out.mapInArrow(search, out.schema)
+    return out
 
-        one = docs.select("doc_id", "text").mapInArrow(search, "doc_id long, items array<struct<item_id: long, similarity: double>>")
-        found = one if found is None else found.union(one)
-    if found is None:
-        return docs.select("doc_id", F.expr("cast(array() as array<struct<item_id: long, similarity: double>>)").alias("items"))
-    return found if passes == 1 else found.groupBy("doc_id").agg(F.flatten(F.collect_list("items")).alias("items"))
+
+def leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, items_per_pass: int = 20_000) -> DataFrame:
+    """doc_id and ``items``, the (item_id, similarity) that each document holds: one row per document."""
+    return with_items(docs.select("doc_id", "text"), benchmark, "items", similarity, items_per_pass).select("doc_id", "items")
 
 
-def keep_clean(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
-    held = leaks(docs, benchmark, similarity).where(F.size("items") > 0).select("doc_id").distinct()
-    return docs.join(held, "doc_id", "left_anti").select(docs.columns)
+def keep_clean(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, items_per_pass: int = 20_000) -> DataFrame:
+    """The rows whose text holds no benchmark item, with all their columns."""
+    name = unused_name(docs, "held_items")
+    return with_items(docs, benchmark, name, similarity, items_per_pass).where(F.size(name) == 0).select(docs.columns)

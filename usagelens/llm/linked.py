@@ -11,21 +11,18 @@ from usagelens.llm.storage import checkpointed
 def components(links: DataFrame) -> DataFrame:
     """(member, component): the smallest id that each end of the links (a, b) can reach.
 
-    Ids are put in a new random order each round. Every node moves to its first neighbour
+    Ids are put in one random order. In each round every node moves to its first neighbour
     in that order, and on to where that one moves, and links between different places
-    remain. Whatever the shape of a component, more than half of its nodes are given up in
-    a usual round, so a chain of a thousand links takes about ten rounds. The smallest id of
-    each place is looked up at the end.
+    remain. A family around one member takes two rounds, and a chain loses more than half of
+    its nodes in a usual round, however its ids run, so a thousand links take about ten. The
+    smallest id of each place is looked up at the end.
     """
     links = checkpointed(links.where("a != b").distinct())
     places = links.select(F.explode(F.array("a", "b")).alias("member")).distinct().withColumn("place", F.col("member"))
-    rounds = 0
+    ordered = lambda c: F.struct(F.xxhash64(c).alias("h"), F.col(c).alias("id"))
     while not links.isEmpty():
-        rounds += 1
-        ordered = lambda c: F.struct(F.xxhash64(F.lit(rounds), c).alias("h"), F.col(c).alias("id"))
         both = links.select(F.col("a").alias("node"), F.col("b").alias("other")).union(links.select("b", "a"))
-        first = both.groupBy("node").agg(F.least(ordered("node"), F.min(ordered("other")))["id"].alias("to"))
-        first = checkpointed(first)
+        first = checkpointed(both.groupBy("node").agg(F.least(ordered("node"), F.min(ordered("other")))["id"].alias("to")))
         ahead = first.select(F.col("node").alias("to"), F.col("to").alias("end"))
         moves = checkpointed(first.join(ahead, "to").select("node", "end"))
         moved = places.join(moves, places["place"] == moves["node"], "left")

@@ -30,8 +30,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usagelens.llm.blocks import in_blocks, with_totals
+from usagelens.llm.linked import components
 from usagelens.llm.sequences import owners, shingles, text_buffers, words_of
-from usagelens.llm.storage import checkpointed, stored
+from usagelens.llm.storage import checkpointed, stored, unused_name
 
 #: Smallest hashes compared before full sets, and the share of them below which a pair is dismissed.
 SKETCH, DISMISS = 64, 0.5
@@ -108,25 +109,6 @@ def confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     return likely.join(one("a"), "a").join(one("b"), "b").where(shared >= F.ceil(total * similarity - 1e-9)).select("a", "b")
 
 
-def components(links: DataFrame) -> DataFrame:
-    """(member, component): the smallest id that each end of the links (a, b) can reach.
-
-    Each round moves every node to its smallest neighbour and keeps the links between
-    different nodes, which at least halves the nodes of a component that can move.
-    """
-    links = checkpointed(links)
-    places = links.select(F.explode(F.array("a", "b")).alias("member")).distinct().withColumn("component", F.col("member"))
-    while not links.isEmpty():
-        both = links.select(F.col("a").alias("node"), F.col("b").alias("other")).union(links.select("b", "a"))
-        lowest = checkpointed(both.groupBy("node").agg(F.least("node", F.min("other")).alias("low")))
-        moved_places = places.join(lowest, places["component"] == lowest["node"], "left")
-        places = checkpointed(moved_places.select("member", F.coalesce("low", "component").alias("component")))
-        a, b = lowest.toDF("a", "low_a"), lowest.toDF("b", "low_b")
-        moved = links.join(a, "a").join(b, "b").select(F.least("low_a", "low_b").alias("a"), F.greatest("low_a", "low_b").alias("b"))
-        links = checkpointed(moved.where("a < b").distinct())
-    return places
-
-
 def link_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
     """doc_id, n_shingles, component_id (the smallest id reachable by links) and kept, one row per document."""
     found = stored(sketches(docs, width, similarity), "shingle_sets")
@@ -171,9 +153,10 @@ def keep_one(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFr
     a copy with a doc_id is kept before them.
     """
     unnamed = F.xxhash64("text").bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
-    named = docs.withColumn("_name", F.coalesce("doc_id", unnamed))
-    groups = link_groups(named.select(F.col("_name").alias("doc_id"), "text"), width, similarity)
-    rows = groups.groupBy(F.col("doc_id").alias("_name")).agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n"))
-    single = named.join(rows.where("NOT kept OR n > 1").select("_name"), "_name", "left_anti")
-    repeated = named.join(rows.where("kept AND n > 1").select("_name"), "_name", "left_semi")
-    return single.union(repeated.dropDuplicates(["_name", "text"]).select(single.columns)).select(docs.columns)
+    name = unused_name(docs, "row_name")
+    named = docs.withColumn(name, F.coalesce("doc_id", unnamed))
+    groups = link_groups(named.select(F.col(name).alias("doc_id"), "text"), width, similarity)
+    rows = groups.groupBy(F.col("doc_id").alias(name)).agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n"))
+    single = named.join(rows.where("NOT kept OR n > 1").select(name), name, "left_anti")
+    repeated = named.join(rows.where("kept AND n > 1").select(name), name, "left_semi")
+    return single.union(repeated.dropDuplicates([name, "text"]).select(single.columns)).select(docs.columns)

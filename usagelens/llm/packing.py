@@ -29,14 +29,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from usagelens.llm.sequences import portions, ranges, text_buffers, words_of
+from usagelens.llm.sequences import SLICE, portions, ranges, text_buffers, words_of
 from usagelens.llm.storage import stored
 
 #: How the tokenizer splits lower-case text; each part ends in one end-of-word token.
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 #: Words without special tokens whose lower case and normal form are made character by character.
 PLAIN = re.compile(r"(?!.*<\|)[\x21-\x7e\xa1-\xff\u2010-\u2027]+")
-END_OF_WORD, CACHE = "</w>", 2_000_000
+END_OF_WORD, CACHE = "</w>", 500_000
 
 
 class WordEncoder:
@@ -131,7 +131,7 @@ def pieces(docs: DataFrame, tokenizer: str, size: int, end: int = 1, with_ids: b
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = encoder(tokenizer)
         for batch in batches:
-            for part in portions(batch):
+            for part in portions(batch, limit=SLICE):
                 rows = []
                 for doc_id, ids in zip(part.column("doc_id").to_pylist(), codes.encode(part.column("text"))):
                     ids = np.append(ids, np.uint32(end)).astype("<u4")

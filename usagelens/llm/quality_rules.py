@@ -5,6 +5,10 @@
 struct. Nothing leaves the JVM and nothing is shuffled: each document is judged
 from its own row.
 
+The stop-word rule needs a list of the text's language. Where the table has a ``lang``
+column that names a language without one, the share of stop words is NULL and the rule
+passes; the others decide. A text without a stated language is judged by all lists.
+
 Words are runs of characters other than space, tab, newline, vertical tab, form
 feed and carriage return. A null or empty text has no words, all its counts are
 0 and it is not kept. Repeated rows are judged alike; other columns are ignored.
@@ -28,10 +32,12 @@ STOP_WORDS = (
     "der", "die", "das", "und", "ein", "eine", "den", "von", "zu", "mit", "ist", "im", "dem", "nicht", "auf", "sich",
     "el", "los", "las", "y", "del", "se", "con", "una", "por", "es", "para", "lo", "al", "no", "su",
 )
+#: The languages whose function words are listed.
+STOP_WORD_LANGUAGES = ("en", "fr", "de", "es")
 
 
 class Rule(NamedTuple):
-    """A measure must lie between ``least`` and ``most``, both included; None is unbounded."""
+    """A measure must lie between ``least`` and ``most``, both included; None is unbounded and an unknown measure passes."""
 
     measure: str
     least: float | None
@@ -81,8 +87,12 @@ def _covered_by_repeats(words: Column, width: int) -> Column:
     )
 
 
-def measures(text: Column) -> Column:
-    """Counts and ratios of a text, as one struct that the rules refer to by field name."""
+def measures(text: Column, listed: Column | None = None) -> Column:
+    """Counts and ratios of a text, as one struct that the rules refer to by field name.
+
+    Where ``listed`` is false, the text's language has no stop-word list.
+    """
+    listed = F.lit(True) if listed is None else listed
     text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.btrim(x, F.lit(" \t\n\x0b\f\r"))) > 0)
 
@@ -107,7 +117,7 @@ def measures(text: Column) -> Column:
             c["n_repeat_words"].alias("n_repeat_words"),
             share(c["word_chars"], c["n_words"]).alias("mean_word_length"),
             share(c["n_symbols"], c["n_words"]).alias("symbols_per_word"),
-            share(c["n_stop_words"], c["n_words"]).alias("stop_word_share"),
+            F.when(listed, share(c["n_stop_words"], c["n_words"])).alias("stop_word_share"),
             share(c["lines"]["dup"], c["lines"]["n"]).alias("repeated_line_share"),
             share(c["n_repeat_words"], c["n_words"]).alias("repeat_share"),
         )
@@ -121,18 +131,26 @@ def passes(measured: Column, rules: Sequence[Rule] = RULES) -> Column:
     for rule in rules:
         value = measured[rule.measure]
         if rule.least is not None:
-            verdict &= value >= rule.least
+            verdict &= F.coalesce(value >= rule.least, F.lit(True))
         if rule.most is not None:
-            verdict &= value <= rule.most
+            verdict &= F.coalesce(value <= rule.most, F.lit(True))
     return verdict
 
 
+def has_stop_words(docs: DataFrame) -> Column | None:
+    """Whether the language that a row states has a stop-word list; also true if it states none."""
+    if "lang" not in docs.columns:
+        return None
+    language = F.lower(F.substring_index(docs["lang"].cast("string"), "-", 1))
+    return F.coalesce(language.isin(*STOP_WORD_LANGUAGES), F.lit(True))
+
+
 def judge(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """doc_id, every measure, and ``kept``: one row per document."""
-    measured = docs.select("doc_id", measures(docs["text"]).alias("m"))
+    measured = docs.select("doc_id", measures(docs["text"], has_stop_words(docs)).alias("m"))
     return measured.select("doc_id", "m.*", passes(F.col("m"), rules).alias("kept"))
 
 
 def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The documents that pass every rule, with all their columns."""
-    return docs.where(let(measures(docs["text"]), lambda m: passes(m, rules)))
+    return docs.where(let(measures(docs["text"], has_stop_words(docs)), lambda m: passes(m, rules)))

@@ -18,3 +18,9 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` as a reliable checkpoint; for small tables that a loop computes anew."""
     shared_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, or the first of ``name_1``, ``name_2`` and so on that isn't a column of ``df`` in any case."""
+    taken = {c.lower() for c in df.columns}
+    return next(n for n in (name, *(f"{name}_{k}" for k in range(1, len(taken) + 2))) if n.lower() not in taken)
