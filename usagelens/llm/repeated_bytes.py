@@ -35,7 +35,7 @@ from usagelens.llm.sequences import Runs, byte_codes, pack, ranges, sliding_min,
 #: Length of the grams that name buckets.
 GRAM = 16
 #: Pieces whose suffixes are sorted together, unless one bucket holds more.
-PIECES_AT_ONCE = 20_000
+PIECES_AT_ONCE = 5_000
 #: Parts of a key range, of which a task unpacks and sorts one at a time.
 STEPS = 2
 #: Suffixes whose grams are hashed at a time.
