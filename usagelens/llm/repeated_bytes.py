@@ -40,12 +40,14 @@ PIECES_AT_ONCE = 20_000
 STEPS = 2
 #: Suffixes whose grams are hashed at a time.
 SPAN = 1 << 18
+#: An odd factor that spreads the smallest hashes, which crowd near zero, over all key ranges.
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
 #: A difference cover modulo 7, and how far each remainder is from the next place of the cover.
 PERIOD, COVER, TO_COVER = 7, (0, 1, 3), np.array([0, 0, 1, 0, 3, 2, 1])
 
 
 def pieces_of(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
-    """Runs of suffixes that one gram names: first suffix, number of suffixes, gram's distance, gram hash, text hash."""
+    """Runs of suffixes that one gram names: first suffix, number of suffixes, gram's distance, bucket, text hash."""
     found = []
     index = np.uint64((1 << 22) - 1)
     for low in range(0, len(data), SPAN):
@@ -68,7 +70,7 @@ def pieces_of(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.nda
         sizes = np.diff(np.append(starts, n))
         starts, sizes = starts[inside[starts]], sizes[inside[starts]]
         at = gram[starts]
-        found.append((starts + low, sizes, at - starts, grams[at] >> np.uint64(1), runs.between(starts, starts + sizes + width - 1)))
+        found.append((starts + low, sizes, at - starts, grams[at] * SPREAD >> np.uint64(1), runs.between(starts, starts + sizes + width - 1)))
     if not found:
         empty = np.zeros(0, np.int64)
         return empty, empty, empty, empty.astype(np.uint64), empty.astype(np.uint64)
