@@ -15,7 +15,7 @@ The suffixes of the corpus are sorted one bucket at a time, up to ``width`` byte
   ranked first. Any suffix then compares by its leading eight bytes, and long ties
   are settled by the rank of the cover place at most three bytes further on.
 
-A task unpacks a part of its buckets at a time, and the comparison is by bytes.
+A task sorts a few of its buckets at a time, and the comparison is by bytes.
 A null or empty text has nothing to remove, and rows without a doc_id are left as
 they are and remove nothing elsewhere. Rows that repeat a doc_id are not earlier
 than each other.
@@ -23,8 +23,6 @@ than each other.
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,8 +34,8 @@ from usagelens.llm.sequences import Runs, byte_codes, pack, ranges, sliding_min,
 GRAM = 16
 #: Pieces whose suffixes are sorted together, unless one bucket holds more.
 PIECES_AT_ONCE = 20_000
-#: Parts of a key range, of which a task unpacks and sorts one at a time.
-STEPS = 2
+#: Compression of the pieces' text, which makes up most of what is exchanged.
+LEVEL = 6
 #: Suffixes whose grams are hashed at a time.
 SPAN = 1 << 18
 #: An odd factor that spreads the smallest hashes, which crowd near zero, over all key ranges.
@@ -154,33 +152,31 @@ def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
         done_from, done_to = merged(starts[repeat], starts[repeat] + sizes[repeat] + width - 1)
         send = np.flatnonzero(~repeat)
         send = send[np.argsort(names[send] >> np.uint64(31), kind="stable")]
-        edges = range_edges(names[send], n * STEPS) if len(send) else np.zeros(n * STEPS + 1, np.int64)
+        edges = range_edges(names[send], n) if len(send) else np.zeros(n + 1, np.int64)
         out = {k: [] for k in ("part", "docs", "at", "sizes", "grams", "text")}
-        for k in range(n):
-            steps = [np.sort(send[a:b]) for a, b in pairwise(edges[k * STEPS : (k + 1) * STEPS + 1])]
-            if any(map(len, steps)):
-                out["part"].append(k)
-                out["docs"].append([pack(np.diff(doc[x], prepend=0)) for x in steps])
-                out["at"].append([pack(np.diff(starts[x], prepend=0)) for x in steps])
-                out["sizes"].append([pack(sizes[x].astype(np.uint8)) for x in steps])
-                out["grams"].append([pack(grams[x].astype(np.uint8)) for x in steps])
-                out["text"].append([pack(data[ranges(starts[x], sizes[x] + width - 1)]) for x in steps])
+        for k in np.flatnonzero(np.diff(edges)):
+            some = np.sort(send[edges[k] : edges[k + 1]])
+            out["part"].append(k)
+            out["docs"].append(pack(np.diff(doc[some], prepend=0)))
+            out["at"].append(pack(np.diff(starts[some], prepend=0)))
+            out["sizes"].append(pack(sizes[some].astype(np.uint8)))
+            out["grams"].append(pack(grams[some].astype(np.uint8)))
+            out["text"].append(pack(data[ranges(starts[some], sizes[some] + width - 1)], LEVEL))
         asker = table["block"][0].as_py()
         if len(done_from):
             out["part"].append(asker)
-            out["at"].append([pack(np.concatenate([done_from, done_to]))])
+            out["at"].append(pack(np.concatenate([done_from, done_to])))
             for k in ("docs", "sizes", "grams", "text"):
                 out[k].append(None)
-        columns = {k: pa.array(v, pa.int32() if k == "part" else pa.list_(pa.binary())) for k, v in out.items()}
+        columns = {k: pa.array(v, pa.int32() if k == "part" else pa.binary()) for k, v in out.items()}
         return pa.table({"asker": pa.array([asker] * len(out["part"]), pa.int32()), **columns})
 
     def answer(table: pa.Table) -> pa.Table:
         sent = table.filter(pa.compute.is_valid(table["text"]))
         done = table.filter(pa.compute.is_null(table["text"])).select(["asker", "part", "at"]).to_pylist()
-        out = [(r["asker"], r["part"], r["at"][0]) for r in done]
-        gone = [[] for _ in range(sent.num_rows)]
-        for step in range(STEPS if sent.num_rows else 0):
-            blobs = {k: pa.compute.list_element(sent[k], step).to_pylist() for k in ("docs", "at", "sizes", "grams", "text")}
+        out = [(r["asker"], r["part"], r["at"]) for r in done]
+        if sent.num_rows:
+            blobs = {k: sent[k].to_pylist() for k in ("docs", "at", "sizes", "grams", "text")}
             doc = [np.cumsum(unpack(x, np.int64)) for x in blobs["docs"]]
             ends = np.cumsum([len(x) for x in doc])
             doc, at = np.concatenate(doc), np.concatenate([np.cumsum(unpack(x, np.int64)) for x in blobs["at"]])
@@ -192,12 +188,10 @@ def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
             asker = np.searchsorted(ends, piece, side="right")
             by_asker = np.argsort(asker, kind="stable")
             limits = np.searchsorted(asker[by_asker], np.arange(sent.num_rows + 1))
+            askers, parts = sent["asker"].to_pylist(), sent["part"].to_pylist()
             for k in np.flatnonzero(np.diff(limits)):
                 mine = by_asker[limits[k] : limits[k + 1]]
-                gone[k].append(np.stack([covered_from[mine], covered_to[mine]]))
-        for asker, part, found in zip(sent["asker"].to_pylist(), sent["part"].to_pylist(), gone):
-            if found:
-                out.append((asker, part, pack(np.concatenate(merged(*np.concatenate(found, axis=1))))))
+                out.append((askers[k], parts[k], pack(np.concatenate(merged(covered_from[mine], covered_to[mine])))))
         columns = list(zip(*out)) or [[], [], []]
         return pa.table({"asker": pa.array(columns[0], pa.int32()), "part": pa.array(columns[1], pa.int32()), "gone": pa.array(columns[2], pa.binary())})
 
@@ -228,7 +222,7 @@ def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
         )
 
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    asked = ", ".join(f"{k} array<binary>" for k in ("docs", "at", "sizes", "grams", "text"))
+    asked = ", ".join(f"{k} binary" for k in ("docs", "at", "sizes", "grams", "text"))
     return exchange(in_blocks(docs), ask, asked, answer, "gone binary", finish, schema)
 
 

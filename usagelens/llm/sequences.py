@@ -146,11 +146,11 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - span)], values[width - span :]) if width > span else values
 
 
-def pack(values: np.ndarray) -> bytes:
+def pack(values: np.ndarray, level: int = 1) -> bytes:
     """An integer array as compressed bytes; equal high bytes of neighbours cost next to nothing."""
     wide = values.dtype.itemsize
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, wide).T
-    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+    return zstandard.ZstdCompressor(level=level).compress(planes.tobytes())
 
 
 def unpack(blob: bytes, dtype: type) -> np.ndarray:
