@@ -28,6 +28,7 @@ WRITERS = {
     "full_comparison_run",
     "yearly_reports_joined",
     "surviving_item_catalog",
+    "scorecard_uncertainty",
 }
 NAMES = sorted(
     n

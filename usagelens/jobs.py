@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.config import DEFAULTS, Params
-from usagelens.operators.joins import fits_broadcast
-from usagelens.plans import cohorts, composition, ingest, items, merge, merged, origins, quality, scoring, succession, tiers, trends
+from usagelens.operators.joins import attach, fits_broadcast
+from usagelens.plans import cohorts, composition, ingest, items, merge, merged, origins, quality, scoring, succession, tiers, trends, uncertainty
 from usagelens.sources import csv_reports, csv_results
 from usagelens.streaming import usage_stream
 from usagelens.sources.tables import (
@@ -169,6 +169,15 @@ def platform_tier_scorecard(
     return publish_table(card, output_dir or table_path(spark, "platform_tier_scorecard"))
 
 
+def scorecard_uncertainty(spark: SparkSession, source_dir: str, params: Params = DEFAULTS, resamples: int = 2000) -> DataFrame:
+    """Each peer platform's share of top-tenth items with a 95 % interval, to tell real differences from chance."""
+    p = _peers(spark, source_dir, params)
+    name = f"steps/resampled-{uuid.uuid4().hex[:8]}"
+    drawn = publish_table(uncertainty.resampled_scores(p.stored_scores, resamples), table_path(spark, name))
+    card = p.scorecard().select("platform", "n_items", "share_top10")
+    return attach(card, uncertainty.top_share_intervals(drawn), ["platform"])
+
+
 def platform_tiers_by_type(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Tier counts and shares per peer platform and item type."""
     return tiers.platform_tiers_by_type(_peers(spark, source_dir, params).flags())
