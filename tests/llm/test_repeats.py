@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from usagelens.llm import repeated_bytes, repeated_words
+from usagelens.llm.blocks import range_edges
 
 from .texts import SCHEMA, WORD, made_up, odd_table
 
@@ -72,3 +74,11 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert repeated_bytes.remove_repeats(empty).collect() == []
     assert repeated_words.remove_repeats(empty, cells=1 << 10).collect() == []
+
+
+def test_buckets_spread_over_all_key_ranges():
+    data = np.random.default_rng(1).integers(97, 123, 300_000).astype(np.uint8)
+    _, sizes, _, names, _ = repeated_bytes.pieces_of(data, np.array([0, len(data)]), 50)
+    order = np.argsort(names)
+    shares = np.add.reduceat(sizes[order], range_edges(names[order], 20)[:-1]) / sizes.sum()
+    assert shares.min() > 0.04 and shares.max() < 0.06
