@@ -9,7 +9,7 @@ from reports import ITEM_SCHEMA, country_lines, item_line
 
 from usagelens import jobs
 from usagelens.plans import items, merge, quality
-from usagelens.sources.tables import current_table, publish_table
+from usagelens.sources.tables import current_table, latest_partitions, publish_table
 
 FILES = "file_id bigint, file_name string, report_kind string, report_year int, header array<string>, delivered_at timestamp, declared_rows bigint"
 
@@ -41,10 +41,34 @@ def test_a_merge_that_fails_leaves_the_table_as_it_was(spark, tmp_path, monkeypa
         patch.setattr(merge, "commit_version", broken)
         with pytest.raises(OSError):
             merge.merge_run(spark, reports, files, state)
-    assert [(r.downloads, r.file_id) for r in merge._load_state(spark, state)[0].collect()] == [(5, 1)]
+    assert [(r.downloads, r.file_id) for r in merge.usage_table(spark, state).collect()] == [(5, 1)]
     assert [(r.downloads, r.file_id) for r in merge.merge_all(spark, reports, files, state).collect()] == [(9, 2)]
 
 
+def test_a_merge_rewrites_only_the_years_its_files_report(spark, tmp_path):
+    state = str(tmp_path / "state")
+    lines = [item_line("i", "P", "Article", "2020", y, {1: n}, file_id=f) for f, y, n in ((1, 2020, 5), (2, 2021, 6), (3, 2021, 7))]
+    # The last file reports a month of its own and leaves the cell of January empty.
+    lines.append(item_line("i", "P", "Article", "2020", 2021, {2: 8}, file_id=4))
+    reports, files = spark.createDataFrame(lines, ITEM_SCHEMA), manifest(spark, (1, 2020), (2, 2021), (3, 2021), (4, 2021))
+    merge.merge_run(spark, reports, files, state, max_files=2)
+    before = latest_partitions(spark, state, "usage", "year")
+    merge.merge_run(spark, reports, files, state, max_files=1)
+    after = latest_partitions(spark, state, "usage", "year")
+    assert set(before) == set(after) == {"2020", "2021"}
+    assert before["2020"] == after["2020"] and before["2021"] != after["2021"]
+    in_steps = {tuple(r) for r in merge.merge_all(spark, reports, files, state).collect()}
+    at_once = {tuple(r) for r in merge.merge_all(spark, reports, files, str(tmp_path / "other")).collect()}
+    assert in_steps == at_once and {(r[3].isoformat(), *r[4:]) for r in at_once} == {("2020-01-01", 5, 1), ("2021-01-01", 7, 3), ("2021-02-01", 8, 4)}
+
+
+def test_lines_that_fill_different_columns_are_different_to_the_stream(spark, tmp_path):
+    lines = [item_line("i", "P", "Article", "2020", 2021, {m: 5}, file_id=1) for m in (1, 2, 2)]
+    spark.createDataFrame(lines, ITEM_SCHEMA).write.parquet(str(tmp_path / "in/item_reports.parquet"))
+    usage = jobs.usage_stream_ingest(spark, str(tmp_path / "in"), work_dir=str(tmp_path / "work")).collect()
+    assert sorted((r.month.month, r.downloads) for r in usage) == [(1, 5), (2, 5)]
+
+
 def test_bad_lines_are_kept_apart_with_their_reason(spark, tmp_path):
     lines = [item_line("i", "P", "Article", "2020", 2021, {1: 5}, file_id=f) for f in (1, 7)]
     lines.append(item_line("k", "P", "Article", "2020", 2022, {1: 5}, file_id=1))

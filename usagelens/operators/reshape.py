@@ -4,6 +4,9 @@ An item report line holds twelve month cells ``m01`` to ``m12`` of its report
 year. ``unpivot`` turns them into rows with an ``Expand`` node, which is a
 narrow, codegen-friendly step: no shuffle, and the month date is computed from
 the report year and the cell position.
+
+Where cells are only summed, ``month_totals`` adds them up in their twelve columns
+first, so that a shuffle carries one row a group and year instead of twelve.
 """
 
 from __future__ import annotations
@@ -41,3 +44,19 @@ def unpivot_months(
 def month_cells(df: DataFrame, ids: Sequence[str], value: str = "downloads") -> DataFrame:
     """Non-empty month cells of each line, as ``ids``, ``month`` and ``value``."""
     return unpivot_months(df, ids, value=value, keep_empty=False)
+
+
+def month_totals(df: DataFrame, keys: Sequence[str], keep_empty: bool = False) -> DataFrame:
+    """``keys``, ``month``, ``downloads`` and ``n_cells`` (filled cells) of each group and month.
+
+    A month without a filled cell has no row, or one with NULL ``downloads`` if
+    ``keep_empty`` is true. Lines without a report year have no months.
+    """
+    cells = [F.sum(c).cast("long").alias(c) for c in MONTH_COLUMNS] + [F.count(c).alias(f"n_{c}") for c in MONTH_COLUMNS]
+    sums = df.where(F.col("report_year").isNotNull()).groupBy(*keys, "report_year").agg(*cells)
+    months = [
+        F.struct(month_start(F.col("report_year"), F.lit(j)).alias("month"), F.col(c).alias("downloads"), F.col(f"n_{c}").alias("n_cells"))
+        for j, c in enumerate(MONTH_COLUMNS, 1)
+    ]
+    long = sums.select(*keys, F.inline(F.array(*months)))
+    return long if keep_empty else long.where(F.col("n_cells") > 0)

@@ -7,21 +7,24 @@ latest applied file wins and empty cells never overwrite. Because the result
 only depends on which files were applied, one run per batch of files gives
 the same table as one run over all of them.
 
-Each run writes a new committed version holding the merged table and the list
-of applied files; a run that fails midway leaves no committed version, so the
-table stays as it was and the next run redoes the same files.
+The table is kept by year of the month. A run reads and rewrites only the years
+that its files report; the other years stay in the versions that wrote them last.
+Each run writes a new committed version holding its years and the list of applied
+files; a run that fails midway leaves no committed version, so the table stays as
+it was and the next run redoes the same files.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from usagelens.operators.reshape import month_cells
-from usagelens.sources.tables import commit_version, latest_version, new_version_dir
+from usagelens.operators.reshape import month_totals
+from usagelens.sources.tables import commit_version, latest_partitions, latest_version, new_version_dir
 
 KEY = ("platform", "item_id", "metric", "month")
 STATE_SCHEMA = T.StructType(
@@ -41,8 +44,7 @@ APPLIED_SCHEMA = T.StructType([T.StructField("file_id", T.LongType()), T.StructF
 def file_values(item_reports: DataFrame, files: DataFrame) -> DataFrame:
     """The values each file sets: per file and key, the sum of its distinct lines' cells."""
     lines = item_reports.where(F.col("item_id").isNotNull()).join(files, "file_id").distinct()
-    cells = month_cells(lines, ["platform", "item_id", "metric", "file_id", "delivered_at"])
-    return cells.groupBy(*KEY, "file_id", "delivered_at").agg(F.sum("downloads").cast("long").alias("downloads"))
+    return month_totals(lines, ["platform", "item_id", "metric", "file_id", "delivered_at"]).drop("n_cells")
 
 
 def apply_files(state: DataFrame, values: DataFrame) -> DataFrame:
@@ -53,18 +55,24 @@ def apply_files(state: DataFrame, values: DataFrame) -> DataFrame:
     return both.groupBy(*KEY).agg(latest.alias("_v")).select(*KEY, "_v.downloads", "_v.file_id", "_v.delivered_at")
 
 
-def _load_state(spark: SparkSession, state_dir: str) -> tuple[DataFrame, DataFrame]:
+def usage_table(spark: SparkSession, state_dir: str, years: Collection[int] | None = None) -> DataFrame:
+    """The merged table as of the last complete run, or only the given years of it."""
+    folders = latest_partitions(spark, state_dir, "usage", "year")
+    chosen = [path for year, path in sorted(folders.items()) if years is None or int(year) in years]
+    return spark.read.schema(STATE_SCHEMA).parquet(*chosen) if chosen else spark.createDataFrame([], STATE_SCHEMA)
+
+
+def applied_files(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The files that complete runs have applied."""
     version = latest_version(spark, state_dir)
-    if version is None:
-        return spark.createDataFrame([], STATE_SCHEMA), spark.createDataFrame([], APPLIED_SCHEMA)
-    return spark.read.parquet(f"{version}/usage"), spark.read.parquet(f"{version}/applied")
+    return spark.read.parquet(f"{version}/applied") if version else spark.createDataFrame([], APPLIED_SCHEMA)
 
 
 def merge_run(
     spark: SparkSession, item_reports: DataFrame, report_files: DataFrame, state_dir: str, max_files: int | None = None
 ) -> int:
     """Apply up to ``max_files`` pending item files in delivery order; returns how many were applied."""
-    state, applied = _load_state(spark, state_dir)
+    applied = applied_files(spark, state_dir)
     items_files = report_files.where(F.col("report_kind") == "items").select("file_id", "delivered_at")
     pending = items_files.join(applied.select("file_id"), "file_id", "left_anti").orderBy("delivered_at", "file_id")
     if max_files is not None:
@@ -77,9 +85,12 @@ def merge_run(
     n = pending.count() if batch is None else len(batch)
     if n == 0:
         return 0
+    # A handful of years, however many lines there are.
+    reported = item_reports.join(pending, "file_id", "left_semi").select("report_year").distinct().collect()
+    state = usage_table(spark, state_dir, {r.report_year for r in reported})
     merged = apply_files(state, file_values(item_reports, pending))
     version = new_version_dir(state_dir)
-    merged.write.parquet(f"{version}/usage")
+    merged.withColumn("year", F.year("month")).write.partitionBy("year").parquet(f"{version}/usage")
     applied.unionByName(pending).write.parquet(f"{version}/applied")
     commit_version(spark, version)
     return n
@@ -93,5 +104,4 @@ def merge_all(
     per_run = max(1, math.ceil(total / max(1, runs)))
     while merge_run(spark, item_reports, report_files, state_dir, per_run if runs > 1 else None):
         pass
-    state, _ = _load_state(spark, state_dir)
-    return state.select(*KEY, "downloads", "file_id")
+    return usage_table(spark, state_dir).select(*KEY, "downloads", "file_id")

@@ -91,6 +91,21 @@ def latest_version(spark: SparkSession, table_dir: str) -> str | None:
     return done[-1][1] if done else None
 
 
+def latest_partitions(spark: SparkSession, table_dir: str, part: str, column: str) -> dict[str, str]:
+    """For each value of ``column``, its folder in the newest committed version that wrote it.
+
+    Looks in the sub-folder ``part`` of each version, a table partitioned by ``column``.
+    """
+    found = {}
+    for _, version in committed_folders(spark, table_dir, "v-"):
+        fs, jpath = filesystem(spark, f"{version}/{part}")
+        for status in fs.listStatus(jpath):
+            name, _, value = status.getPath().getName().partition("=")
+            if name == column:
+                found[value] = status.getPath().toString()
+    return found
+
+
 def publish_table(
     df: DataFrame,
     table_dir: str,

@@ -1,8 +1,9 @@
 """Item report lines as a stream, kept as up-to-date monthly downloads.
 
 The stream removes copies of a line (equal in all columns but ``file_id``)
-with a stateful ``dropDuplicates``; without a watermark its state keeps every
-line seen, so a copy is dropped however late it arrives. The state lives in
+with a stateful ``dropDuplicates``; without a watermark its state keeps a 128-bit digest
+of every line seen, so a copy is dropped however late it arrives. The digest is taken
+of the line as JSON, whose names tell which columns are missing. The state lives in
 the checkpoint, so a restart neither loses nor repeats lines (a RocksDB state
 store is advisable for large inputs).
 
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from usagelens.config import MONTH_COLUMNS
 from usagelens.operators.dedup import line_columns
 from usagelens.operators.reshape import month_cells
 from usagelens.sources.tables import commit_version, committed_folders
@@ -54,7 +56,9 @@ def start_usage_stream(
     """
     # A stream reads folders; the pattern lets it take a table that is a single file too.
     lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(f"{path}*")
-    distinct = lines.dropDuplicates(line_columns(lines))
+    digest = F.unhex(F.md5(F.to_json(F.struct(*line_columns(lines)))))
+    kept = lines.select(*CELL_COLUMNS, "report_year", *MONTH_COLUMNS, digest.alias("_digest"))
+    distinct = kept.dropDuplicates(["_digest"])
     return (
         distinct.writeStream.foreachBatch(_batch_writer(sink_dir))
         .option("checkpointLocation", checkpoint_dir)
