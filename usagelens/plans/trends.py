@@ -2,8 +2,8 @@
 
 All item-report trends start from distinct lines (equal in everything but the
 file they came from), so repeated lines and resent files count once. Month
-cells are unpivoted without a shuffle and summed with a map-side partial
-aggregate; windows only ever run over aggregated rows (months or years of a
+cells are summed with a map-side partial aggregate, where possible before they
+become rows; windows only ever run over aggregated rows (months or years of a
 platform), never over item-level rows.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from usagelens.config import DEFAULTS, MONTH_COLUMNS, TOTAL_REQUESTS, UNIQUE_REQUESTS, Params
 from usagelens.functions.columns import four_digit_year, share
 from usagelens.operators.dedup import distinct_lines
-from usagelens.operators.reshape import month_cells, unpivot_months
+from usagelens.operators.reshape import month_cells, month_totals, unpivot_months
 
 
 def line_total(empty_as_zero: bool = True) -> Column:
@@ -35,10 +35,8 @@ def first_month(params: Params) -> dt.date:
 
 def platform_monthly_downloads(item_reports: DataFrame) -> DataFrame:
     """Downloads and contributing lines per platform, metric and month."""
-    cells = month_cells(distinct_lines(item_reports), ["platform", "metric"])
-    return cells.groupBy("platform", "metric", "month").agg(
-        F.sum("downloads").cast("long").alias("downloads"), F.count(F.lit(1)).cast("long").alias("n_lines")
-    )
+    totals = month_totals(distinct_lines(item_reports), ["platform", "metric"])
+    return totals.withColumnRenamed("n_cells", "n_lines")
 
 
 def item_type_monthly_downloads(item_reports: DataFrame) -> DataFrame:
@@ -86,18 +84,17 @@ def rolling_year_downloads(item_reports: DataFrame, params: Params = DEFAULTS) -
     """Trailing twelve-month downloads per platform for every reported month.
 
     Each platform gets every month of the reported span (absent months are
-    0), generated per platform rather than joined from a calendar; the
-    trailing sum is a row frame over that dense monthly table.
+    0), looked up in its own monthly totals; the trailing sum is a row frame
+    over that dense monthly table. The lines are read once.
     """
-    lines = _metric_lines(item_reports, params.metric)
     start, end = first_month(params), params.observed_through
-    cells = month_cells(lines, ["platform"]).where(F.col("month").between(F.lit(start), F.lit(end)))
-    skeleton = (
-        lines.select("platform")
-        .distinct()
-        .select("platform", F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 MONTH"))).alias("month"), F.lit(0).cast("long").alias("downloads"))
+    totals = month_totals(_metric_lines(item_reports, params.metric), ["platform"], keep_empty=True)
+    # A platform has at most one entry a month, so this list is short.
+    known = totals.groupBy("platform").agg(F.map_from_entries(F.collect_list(F.struct("month", "downloads"))).alias("_known"))
+    span = F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 MONTH"))
+    monthly = known.select("platform", "_known", F.explode(span).alias("month")).select(
+        "platform", "month", F.coalesce(F.col("_known")[F.col("month")], F.lit(0)).cast("long").alias("downloads")
     )
-    monthly = cells.unionByName(skeleton).groupBy("platform", "month").agg(F.sum("downloads").cast("long").alias("downloads"))
     w = Window.partitionBy("platform").orderBy("month").rowsBetween(-(params.horizon - 1), Window.currentRow)
     full_from = F.add_months(F.lit(start), params.horizon - 1)
     return monthly.select(
