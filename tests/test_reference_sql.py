@@ -14,14 +14,11 @@ from usagelens import DEFAULTS, jobs
 from usagelens.plans import render_sql, sql_names
 
 SCALED = DEFAULTS.replace(listed_over=100, scored_over=50)
-SLOW = {"csv_report_roundtrip", "ingest_item_reports", "incremental_usage_merge", "usage_stream_ingest"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sql_names())
 def test_matches_reference_sql(spark, data_dir, folder, name):
-    if folder == "odd" and name in SLOW:
-        pytest.skip("covered on the small tables; slow on the larger copy")
     tables = f"{data_dir}/{folder}"
     params = SCALED if folder == "odd" else DEFAULTS.replace(listed_over=10, scored_over=5)
     assert_same(getattr(jobs, name)(spark, tables, params), duck(tables), render_sql(name, params))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from usagelens.config import DEFAULTS, ITEM_KEY, Params
 from usagelens.functions.columns import share
 from usagelens.operators.joins import attach, keep_keys
-from usagelens.operators.reshape import unpivot_months
+from usagelens.operators.reshape import month_totals, unpivot_months
 from usagelens.plans.merged import merged_items, month_labels
 
 ITEM = ("platform", "item_type", "item_id")
@@ -42,8 +42,7 @@ def item_months(lines: DataFrame, by: tuple[str, ...] = ITEM) -> DataFrame:
     A month that only empty cells cover has NULL downloads. ``by`` names the
     columns that tell items apart. Columns: those of ``by``, month, downloads.
     """
-    cells = unpivot_months(lines, list(by))
-    return cells.groupBy(*by, "month").agg(F.sum("downloads").alias("downloads"))
+    return month_totals(lines, by, keep_empty=True, together=True).drop("n_cells")
 
 
 def first_year_scores(months: DataFrame, params: Params = DEFAULTS, by: tuple[str, ...] = ITEM) -> DataFrame:

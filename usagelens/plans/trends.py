@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from usagelens.config import DEFAULTS, MONTH_COLUMNS, TOTAL_REQUESTS, UNIQUE_REQUESTS, Params
 from usagelens.functions.columns import four_digit_year, share
 from usagelens.operators.dedup import distinct_lines
-from usagelens.operators.reshape import month_cells, month_totals, unpivot_months
+from usagelens.operators.reshape import month_cells, month_totals
 
 
 def line_total(empty_as_zero: bool = True) -> Column:
@@ -137,8 +137,7 @@ def first_download_cohorts(item_reports: DataFrame, params: Params = DEFAULTS) -
     chosen = item_reports.where(
         (F.col("metric") == params.metric) & F.col("platform").isNotNull() & F.col("item_id").isNotNull()
     )
-    cells = unpivot_months(distinct_lines(chosen), ["platform", "item_id"])
-    monthly = cells.groupBy("platform", "item_id", "month").agg(F.sum("downloads").alias("downloads"))
+    monthly = month_totals(distinct_lines(chosen), ["platform", "item_id"], keep_empty=True, together=True)
     monthly = monthly.where(F.col("month") <= F.lit(params.observed_through))
     cohort = F.min(F.when(F.col("downloads") > 0, F.col("month"))).over(Window.partitionBy("platform", "item_id"))
     tagged = monthly.withColumn("cohort", cohort).where(F.col("cohort").isNotNull())
