@@ -1,18 +1,23 @@
 """Language-model scores from a weighted backoff automaton of words.
 
-Training counts every word and every pair of neighbouring words of the training
-documents, over the whole corpus. A state of the automaton is the last word read
-(or the start of a text). An arc for each counted pair leads to the next word with
-the pair's smoothed probability; where a state has no arc for a word, its failure
-arc pays the share of probability kept back and leads to the state of no context,
-which has an arc for every word:
+Training counts every run of up to ``order`` words of the training documents, over
+the whole corpus. A state of the automaton is a context: the last words read, back to
+the start of the text or ``order - 1`` words at most. An arc for each counted run leads
+to its last word with the run's smoothed probability; where a state has no arc for a
+word, its failure arc pays the share of probability kept back and leads to the state
+whose context is one word shorter. The state of no context has an arc for every word:
 
-    P(word)         = (count(word) + 1) / (tokens + vocabulary + 1)
-    P(word | state) = (count(state, word) + strength * P(word)) / (count(state) + strength)
+    P(word)           = (count(word) + 1) / (tokens + vocabulary + 1)
+    P(word | context) = (count(context, word) + strength * P(word | shorter)) / (count(context) + strength)
 
 A text is read once from left to right, and the logarithms of the arcs taken are
-added up. The automaton is never gathered in one place: each block of documents
-receives the arcs that its own texts can take.
+added up. A context that training never saw is no state; its failure arc is free. The
+automaton is never gathered in one place: each block of documents receives the arcs
+that its own texts can take, and all its texts advance together.
+
+Runs are told apart by hashes. Those of several words are as wide as the size of the
+corpus asks for: an unseen run is taken for a counted one in fewer than one of
+``2 ** SPARE_BITS`` cases, however many there are. Single words keep 63 bits.
 
 Words are runs of characters other than white space with A-Z lower-cased; the end
 of a text counts as a token. A null or empty text is that one token.
@@ -33,6 +38,8 @@ from usagelens.llm.sequences import pack_sorted, portions, ranges, shingles, tex
 
 #: Symbols before the first and after the last word of a text.
 START, END = np.uint64(0x5354415254), np.uint64(0x454E44)
+#: Bits of a run's hash beyond those that number all runs of the training documents.
+SPARE_BITS = 24
 
 
 class Tokens(NamedTuple):
@@ -84,9 +91,11 @@ def vocabulary(docs: DataFrame) -> tuple[int, int]:
     return total[0] or 0, total[1] or 0
 
 
-def score(docs: DataFrame, in_training: Column, strength: float = 5.0) -> DataFrame:
+def score(docs: DataFrame, in_training: Column, strength: float = 5.0, order: int = 3) -> DataFrame:
     """Log10 probabilities of every text, learning from the documents where ``in_training`` holds.
 
+    ``order`` is the number of words of the longest runs counted, at least one.
+
     Returns doc_id, in_training, n_tokens, n_known (tokens seen in training),
     train_tokens, word_score (words alone) and score (the automaton): one row per
     document. A null ``in_training`` counts as false.
@@ -94,38 +103,46 @@ def score(docs: DataFrame, in_training: Column, strength: float = 5.0) -> DataFr
     in_training = F.coalesce(in_training, F.lit(False))
     n_train, n_words = vocabulary(docs.where(in_training))
 
-    def keys_of(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """The key of each symbol, and of each symbol with the one before it."""
-        single = shingles(tokens.symbols, 1) >> np.uint64(1)
-        pair = np.zeros(len(single), dtype=np.uint64)
-        pair[1:] = shingles(tokens.symbols, 2) >> np.uint64(1)
-        return single, pair
+    unused = np.uint64(max(0, 63 - SPARE_BITS - (order * n_train).bit_length()))
+
+    def runs_of(tokens: Tokens) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each number of words, the places where a run of as many ends within a text, and the runs' keys."""
+        depth = np.arange(len(tokens.symbols)) - np.repeat(tokens.starts, tokens.sizes)
+        runs = []
+        for width in range(1, order + 1):
+            ends = np.flatnonzero(depth >= width - 1)
+            keys = shingles(tokens.symbols, width)[ends - (width - 1)] >> np.uint64(1)
+            runs.append((ends, keys if width == 1 else keys >> unused << unused))
+        return runs
 
     def key_counts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         tokens = tokens_of(table["text"])
-        single, pair = keys_of(tokens)
+        runs = runs_of(tokens)
         learn = np.repeat(table["learn"].to_numpy(), tokens.sizes)
-        read = np.ones(len(single), dtype=bool)
-        read[tokens.starts] = False
-        keys, place = np.unique(np.concatenate([single, pair[read]]), return_inverse=True)
-        return keys, np.bincount(place, weights=np.concatenate([learn, learn[read]]))
+        keys, place = np.unique(np.concatenate([keys for _, keys in runs]), return_inverse=True)
+        return keys, np.bincount(place, weights=np.concatenate([learn[ends] for ends, _ in runs]))
 
     def use(table: pa.Table, totals: np.ndarray) -> pa.Table:
         if not table.num_rows:
             return pa.table({c: [] for c in ("doc_id", "in_training", "n_tokens", "n_known", "word_score", "score")})
         tokens = tokens_of(table["text"])
-        single, pair = keys_of(tokens)
-        read = np.ones(len(single), dtype=bool)
+        runs = runs_of(tokens)
+        asked = np.unique(np.concatenate([keys for _, keys in runs]))
+        read = np.ones(len(tokens.symbols), dtype=bool)
         read[tokens.starts] = False
         place = np.flatnonzero(read)
-        keys = np.unique(np.concatenate([single, pair[read]]))
-        seen = totals[np.searchsorted(keys, single)]
-        arc = totals[np.searchsorted(keys, pair[place])]
-        state, known = seen[place - 1], seen[place]
+        seen = totals[np.searchsorted(asked, runs[0][1])]
+        known = seen[place]
         alone = (known + 1) / (n_train + n_words + 1)
-        taken = np.log10((arc + strength * alone) / (state + strength))
-        failed = np.log10(strength / (state + strength)) + np.log10(alone)
-        weight = np.where(arc > 0, taken, failed)
+        chance, weight = alone, np.log10(alone)
+        for ends, keys in runs[1:]:
+            # ``seen`` still counts the runs that are one word shorter: the contexts.
+            context = seen[place - 1]
+            seen = np.zeros(len(read), dtype=np.int64)
+            seen[ends] = totals[np.searchsorted(asked, keys)]
+            arc = seen[place]
+            chance = (arc + strength * chance) / (context + strength)
+            weight = np.where(arc > 0, np.log10(chance), weight + np.log10(strength / (context + strength)))
         text = np.repeat(np.arange(table.num_rows), tokens.sizes - 1)
         total = lambda x: np.bincount(text, weights=x, minlength=table.num_rows)
         return pa.table(
