@@ -127,22 +127,22 @@ def score(docs: DataFrame, in_training: Column, strength: float = 5.0, order: in
             return pa.table({c: [] for c in ("doc_id", "in_training", "n_tokens", "n_known", "word_score", "score")})
         tokens = tokens_of(table["text"])
         runs = runs_of(tokens)
-        asked = np.unique(np.concatenate([keys for _, keys in runs]))
+        _, asked = np.unique(np.concatenate([keys for _, keys in runs]), return_inverse=True)
+        counts = np.split(totals[asked], np.cumsum([len(ends) for ends, _ in runs[:-1]]))
         read = np.ones(len(tokens.symbols), dtype=bool)
         read[tokens.starts] = False
         place = np.flatnonzero(read)
-        seen = totals[np.searchsorted(asked, runs[0][1])]
+        seen = counts[0]
         known = seen[place]
         alone = (known + 1) / (n_train + n_words + 1)
-        chance, weight = alone, np.log10(alone)
-        for ends, keys in runs[1:]:
+        chance = alone
+        for (ends, _), found in zip(runs[1:], counts[1:]):
             # ``seen`` still counts the runs that are one word shorter: the contexts.
-            context = seen[place - 1]
+            context = seen[place - 1] + strength
             seen = np.zeros(len(read), dtype=np.int64)
-            seen[ends] = totals[np.searchsorted(asked, keys)]
-            arc = seen[place]
-            chance = (arc + strength * chance) / (context + strength)
-            weight = np.where(arc > 0, np.log10(chance), weight + np.log10(strength / (context + strength)))
+            seen[ends] = found
+            # The failure arc's share of the shorter context, and the arc of the word where there is one.
+            chance = chance * (strength / context) + seen[place] / context
         text = np.repeat(np.arange(table.num_rows), tokens.sizes - 1)
         total = lambda x: np.bincount(text, weights=x, minlength=table.num_rows)
         return pa.table(
@@ -152,7 +152,7 @@ def score(docs: DataFrame, in_training: Column, strength: float = 5.0, order: in
                 "n_tokens": pa.array(tokens.sizes - 1, pa.int64()),
                 "n_known": pa.array(total(known > 0).astype(np.int64), pa.int64()),
                 "word_score": total(np.log10(alone)),
-                "score": total(weight),
+                "score": total(np.log10(chance)),
             }
         )
 
