@@ -92,6 +92,13 @@ def test_a_stream_over_a_table_folder_restarts_without_repeating_lines(spark, tm
     assert [(r.downloads, r.n_items) for r in again] == [(8, 2)]
 
 
+def test_a_stream_takes_many_small_files_in_one_batch(spark, tmp_path):
+    lines = [item_line(i, "P", "Article", "2020", 2021, {1: 5}, file_id=1) for i in "abcd"]
+    spark.createDataFrame(lines, ITEM_SCHEMA).repartition(4, "item_id").write.parquet(str(tmp_path / "in/item_reports.parquet"))
+    usage = jobs.usage_stream_ingest(spark, str(tmp_path / "in"), work_dir=str(tmp_path / "work")).collect()
+    assert [(r.downloads, r.n_items) for r in usage] == [(20, 4)] and len(list((tmp_path / "work/cells").iterdir())) == 1
+
+
 def test_white_space_around_keys_and_codes(spark):
     lines = [item_line(i, "P", "Article", "2020", 2021, {1: 5}) for i in ("a", "b")]
     reports = spark.createDataFrame(lines, ITEM_SCHEMA).replace({"10.1/a": "10.1/A\t", "10.1/b": " 10.1/a"}, subset="doi")
