@@ -53,6 +53,18 @@ def test_plan_stays_in_the_jvm_and_partitioned(spark, data_dir, name):
             assert any("HashAggregate" in x for x in lines[i + 1 : scan]), "\n".join(lines[i:scan])
 
 
+# Results without titles; some also write tables.
+WITHOUT_TITLES = [
+    "item_lifetime_downloads",
+]
+
+
+@pytest.mark.parametrize("name", WITHOUT_TITLES)
+def test_titles_are_not_shuffled_to_compare_lines(spark, data_dir, name):
+    plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    assert not re.search(r"Aggregate\(keys=\[[^\]]*title#", plan)
+
+
 def test_monthly_totals_read_only_needed_columns(spark, data_dir):
     df = jobs.item_type_composition(spark, f"{data_dir}/sf0.001")
     text = df._jdf.queryExecution().executedPlan().toString()
