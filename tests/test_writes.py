@@ -62,6 +62,16 @@ def test_a_merge_rewrites_only_the_years_its_files_report(spark, tmp_path):
     assert in_steps == at_once and {(r[3].isoformat(), *r[4:]) for r in at_once} == {("2020-01-01", 5, 1), ("2021-01-01", 7, 3), ("2021-02-01", 8, 4)}
 
 
+def test_usage_is_written_without_sorting_it_by_year(spark, tmp_path, monkeypatch):
+    lines = [item_line("i", "P", "Article", "2020", y, {1: y}, file_id=y) for y in (2021, 2022)]
+    spark.createDataFrame(lines, ITEM_SCHEMA).write.parquet(str(tmp_path / "in/item_reports.parquet"))
+    manifest(spark, (2021, 2021), (2022, 2022)).write.parquet(str(tmp_path / "in/report_files.parquet"))
+    sorted_by = []
+    monkeypatch.setattr(jobs, "publish_table", lambda df, path, partition_by=(): sorted_by.extend(partition_by) or publish_table(df, path, partition_by))
+    usage = jobs.ingest_item_reports(spark, str(tmp_path / "in"), output_dir=str(tmp_path / "out"))
+    assert not sorted_by and {(r.report_year, r.downloads) for r in usage.where("downloads > 0").collect()} == {(2021, 2021), (2022, 2022)}
+
+
 def test_lines_that_fill_different_columns_are_different_to_the_stream(spark, tmp_path):
     lines = [item_line("i", "P", "Article", "2020", 2021, {m: 5}, file_id=1) for m in (1, 2, 2)]
     spark.createDataFrame(lines, ITEM_SCHEMA).write.parquet(str(tmp_path / "in/item_reports.parquet"))
