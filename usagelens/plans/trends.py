@@ -137,7 +137,8 @@ def first_download_cohorts(item_reports: DataFrame, params: Params = DEFAULTS) -
     chosen = item_reports.where(
         (F.col("metric") == params.metric) & F.col("platform").isNotNull() & F.col("item_id").isNotNull()
     )
-    monthly = month_totals(distinct_lines(chosen), ["platform", "item_id"], keep_empty=True, together=True)
+    lines = distinct_lines(chosen, keep=["platform", "item_id", "report_year", *MONTH_COLUMNS])
+    monthly = month_totals(lines, ["platform", "item_id"], keep_empty=True, together=True, counted=False)
     monthly = monthly.where(F.col("month") <= F.lit(params.observed_through))
     cohort = F.min(F.when(F.col("downloads") > 0, F.col("month"))).over(Window.partitionBy("platform", "item_id"))
     tagged = monthly.withColumn("cohort", cohort).where(F.col("cohort").isNotNull())
