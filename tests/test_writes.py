@@ -72,6 +72,13 @@ def test_usage_is_written_without_sorting_it_by_year(spark, tmp_path, monkeypatc
     assert not sorted_by and {(r.report_year, r.downloads) for r in usage.where("downloads > 0").collect()} == {(2021, 2021), (2022, 2022)}
 
 
+def test_merged_values_are_summed_without_titles(spark):
+    reports = spark.createDataFrame([item_line("i", "P", "Article", "2020", 2021, {1: 5}, file_id=1)], ITEM_SCHEMA)
+    values = merge.file_values(reports, manifest(spark, (1, 2021)).select("file_id", "delivered_at"))
+    keys = [x for x in values._jdf.queryExecution().executedPlan().toString().splitlines() if "Aggregate(keys" in x]
+    assert keys and not [x for x in keys if "title#" in x]
+
+
 def test_lines_that_fill_different_columns_are_different_to_the_stream(spark, tmp_path):
     lines = [item_line("i", "P", "Article", "2020", 2021, {m: 5}, file_id=1) for m in (1, 2, 2)]
     spark.createDataFrame(lines, ITEM_SCHEMA).write.parquet(str(tmp_path / "in/item_reports.parquet"))

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from usagelens.config import MONTH_COLUMNS
+from usagelens.operators.dedup import distinct_lines
 from usagelens.operators.reshape import month_totals
 from usagelens.sources.tables import commit_version, latest_partitions, latest_version, new_version_dir
 
@@ -42,9 +44,14 @@ APPLIED_SCHEMA = T.StructType([T.StructField("file_id", T.LongType()), T.StructF
 
 
 def file_values(item_reports: DataFrame, files: DataFrame) -> DataFrame:
-    """The values each file sets: per file and key, the sum of its distinct lines' cells."""
-    lines = item_reports.where(F.col("item_id").isNotNull()).join(files, "file_id").distinct()
-    return month_totals(lines, ["platform", "item_id", "metric", "file_id", "delivered_at"]).drop("n_cells")
+    """The values each file sets: per file and key, the sum of its distinct lines' cells.
+
+    All files' values of an item come to one task, so that the latest can be chosen there.
+    """
+    keys = ["platform", "item_id", "metric", "file_id", "delivered_at"]
+    delivered = item_reports.where(F.col("item_id").isNotNull()).join(files, "file_id")
+    lines = distinct_lines(delivered, exclude=(), keep=[*keys, "report_year", *MONTH_COLUMNS])
+    return month_totals(lines, keys, together=KEY[:3], counted=False)
 
 
 def apply_files(state: DataFrame, values: DataFrame) -> DataFrame:
@@ -59,7 +66,7 @@ def usage_table(spark: SparkSession, state_dir: str, years: Collection[int] | No
     """The merged table as of the last complete run, or only the given years of it."""
     folders = latest_partitions(spark, state_dir, "usage", "year")
     chosen = [path for year, path in sorted(folders.items()) if years is None or int(year) in years]
-    return spark.read.schema(STATE_SCHEMA).parquet(*chosen) if chosen else spark.createDataFrame([], STATE_SCHEMA)
+    return spark.read.schema(STATE_SCHEMA).parquet(*chosen) if chosen else spark.createDataFrame([], STATE_SCHEMA).limit(0)
 
 
 def applied_files(spark: SparkSession, state_dir: str) -> DataFrame:
