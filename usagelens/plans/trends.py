@@ -41,10 +41,17 @@ def platform_monthly_downloads(item_reports: DataFrame) -> DataFrame:
 
 def item_type_monthly_downloads(item_reports: DataFrame) -> DataFrame:
     """Downloads and distinct items per item type, metric and month."""
-    cells = month_cells(distinct_lines(item_reports), ["item_type", "metric", "item_id"])
-    return cells.groupBy("item_type", "metric", "month").agg(
+    keys = ["item_type", "metric", "item_id"]
+    lines = distinct_lines(item_reports, keep=[*keys, "report_year", *MONTH_COLUMNS])
+    # An item's lines of a year become one row before they become months, so that each row counts an item once.
+    years = lines.groupBy(*keys, "report_year").agg(*[F.sum(c).alias(c) for c in MONTH_COLUMNS])
+    # Without a report year all cells belong to one month, which has no date.
+    undated, first = F.col("report_year").isNull(), MONTH_COLUMNS[0]
+    whole = F.when(F.coalesce(*MONTH_COLUMNS).isNotNull(), line_total())
+    folded = {c: F.when(~undated, F.col(c)) for c in MONTH_COLUMNS} | {first: F.when(undated, whole).otherwise(F.col(first))}
+    return month_cells(years.withColumns(folded), keys).groupBy("item_type", "metric", "month").agg(
         F.sum("downloads").cast("long").alias("downloads"),
-        F.count_distinct("item_id").cast("long").alias("n_items"),
+        F.count("item_id").cast("long").alias("n_items"),
     )
 
 
