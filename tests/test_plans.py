@@ -72,6 +72,10 @@ def test_files_are_compared_by_hashes_of_their_lines_first(spark, data_dir):
     assert re.search(r"Aggregate\(keys=\[file_id#[0-9]+L, _h1#", _plan(jobs.resent_file_pairs(spark, f"{data_dir}/sf0.001")))
 
 
+def test_empty_months_are_found_before_they_become_rows(spark, data_dir):
+    assert "Expand" not in _plan(jobs.item_month_gaps(spark, f"{data_dir}/sf0.001"))
+
+
 def test_monthly_totals_read_only_needed_columns(spark, data_dir):
     df = jobs.item_type_composition(spark, f"{data_dir}/sf0.001")
     text = df._jdf.queryExecution().executedPlan().toString()
