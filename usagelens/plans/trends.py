@@ -10,6 +10,7 @@ platform), never over item-level rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,17 +68,17 @@ def platform_year_totals(item_reports: DataFrame) -> DataFrame:
     )
 
 
-def _metric_lines(item_reports: DataFrame, metric: str) -> DataFrame:
+def _metric_lines(item_reports: DataFrame, metric: str, keep: Sequence[str | Column] | None = None) -> DataFrame:
     chosen = item_reports.where((F.col("metric") == metric) & F.col("platform").isNotNull())
-    return distinct_lines(chosen)
+    return distinct_lines(chosen, keep=keep)
 
 
 def platform_yoy_growth(item_reports: DataFrame, params: Params = DEFAULTS) -> DataFrame:
     """Year-over-year change of each platform's downloads of one metric."""
     yearly = (
-        _metric_lines(item_reports, params.metric)
+        _metric_lines(item_reports, params.metric, ["platform", "report_year", line_total().alias("_total")])
         .groupBy("platform", "report_year")
-        .agg(F.sum(line_total()).cast("long").alias("downloads"))
+        .agg(F.sum("_total").cast("long").alias("downloads"))
     )
     w = Window.partitionBy("platform").orderBy("report_year")
     prev_year = F.lag("report_year").over(w)
