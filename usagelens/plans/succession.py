@@ -51,11 +51,12 @@ def survivors(latest: DataFrame, step: Callable[[DataFrame], DataFrame]) -> Data
 
 def surviving_items(item_reports: DataFrame, latest: DataFrame, ends: DataFrame, params: Params = DEFAULTS) -> DataFrame:
     """One row per surviving item of any reported id, with all that was reported under its former ids."""
-    lines = distinct_lines(item_reports.where("platform IS NOT NULL AND item_id IS NOT NULL"))
+    named = item_reports.where("platform IS NOT NULL AND item_id IS NOT NULL")
+    lines = distinct_lines(named, keep=[*ID, "report_year", "metric", line_total().alias("_total")])
     reported = lines.groupBy(*ID).agg(
         F.min("report_year").alias("first_year"),
         F.max("report_year").alias("last_year"),
-        F.coalesce(F.sum(F.when(F.col("metric") == params.metric, line_total())), F.lit(0)).alias("downloads"),
+        F.coalesce(F.sum(F.when(F.col("metric") == params.metric, F.col("_total"))), F.lit(0)).alias("downloads"),
     )
     led = attach(reported, ends, ID, null_safe=False, how="left").withColumn("survivor", F.coalesce("survivor", "item_id"))
     joined = led.groupBy("platform", "survivor").agg(
