@@ -96,7 +96,8 @@ def rolling_year_downloads(item_reports: DataFrame, params: Params = DEFAULTS) -
     over that dense monthly table. The lines are read once.
     """
     start, end = first_month(params), params.observed_through
-    totals = month_totals(_metric_lines(item_reports, params.metric), ["platform"], keep_empty=True)
+    lines = _metric_lines(item_reports, params.metric, ["platform", "report_year", *MONTH_COLUMNS])
+    totals = month_totals(lines, ["platform"], keep_empty=True)
     # A platform has at most one entry a month, so this list is short.
     known = totals.groupBy("platform").agg(F.map_from_entries(F.collect_list(F.struct("month", "downloads"))).alias("_known"))
     span = F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 MONTH"))
