@@ -56,6 +56,7 @@ def test_plan_stays_in_the_jvm_and_partitioned(spark, data_dir, name):
 # Results without titles; some also write tables.
 WITHOUT_TITLES = [
     "item_lifetime_downloads",
+    "platform_year_totals",
     "rolling_year_downloads",
     "surviving_item_catalog",
     "projected_first_year_downloads",

@@ -58,9 +58,10 @@ def item_type_monthly_downloads(item_reports: DataFrame) -> DataFrame:
 
 def platform_year_totals(item_reports: DataFrame) -> DataFrame:
     """Yearly downloads per platform and metric from the cells and from the stated totals."""
-    lines = distinct_lines(item_reports)
-    return lines.groupBy("platform", "report_year", "metric").agg(
-        F.sum(line_total()).cast("long").alias("month_downloads"),
+    keys = ["platform", "report_year", "metric"]
+    lines = distinct_lines(item_reports, keep=[*keys, "item_id", "period_total", line_total().alias("_total")])
+    return lines.groupBy(*keys).agg(
+        F.sum("_total").cast("long").alias("month_downloads"),
         F.sum("period_total").cast("long").alias("stated_total"),
         F.count(F.lit(1)).cast("long").alias("n_lines"),
         F.count_if(F.col("period_total").isNull()).cast("long").alias("n_null_totals"),
