@@ -83,6 +83,10 @@ def test_empty_months_are_found_before_they_become_rows(spark, data_dir):
     assert "Expand" not in _plan(jobs.item_month_gaps(spark, f"{data_dir}/sf0.001"))
 
 
+def test_links_are_not_shuffled_to_score_by_rows(spark, data_dir):
+    assert not re.search(r"Aggregate\(keys=\[[^\]]*uri#", _plan(jobs.score_unit_differences(spark, f"{data_dir}/sf0.001")))
+
+
 def test_monthly_totals_read_only_needed_columns(spark, data_dir):
     df = jobs.item_type_composition(spark, f"{data_dir}/sf0.001")
     text = df._jdf.queryExecution().executedPlan().toString()
