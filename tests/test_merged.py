@@ -54,6 +54,20 @@ def test_missing_keys_match_and_repeated_keys_multiply(spark):
     assert Counter(map(tuple, got.collect())) == Counter((k, p, l and int(l) if l is not None else None, r and int(r)) for k, p, l, r in want)
 
 
+def test_keys_are_shuffled_as_hashes(spark):
+    """No side is shuffled or made distinct by the text of its keys."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        side = lambda value: spark.range(5).selectExpr("string(id) k", "'x' p", f"id {value}")
+        plan = full_join(side("l"), side("r"), ["k", "p"])._jdf.queryExecution().executedPlan().toString()
+        shuffles = [line for line in plan.splitlines() if "hashpartitioning(" in line]
+        assert shuffles and all("hashpartitioning(_" in line for line in shuffles)
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_a_key_with_most_rows_is_split_over_tasks(spark):
     """Half of all rows miss every key column; adaptive execution deals them to several tasks."""
     changed = {
