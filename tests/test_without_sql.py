@@ -102,6 +102,13 @@ def test_score_unit_differences_lists_exactly_the_disagreements(spark, data_dir)
     assert {(r.platform, r.item_type, r.item_id) for r in got} == want
 
 
+def test_months_stay_in_one_row_while_they_are_counted(spark, data_dir):
+    """Sorting a row for each month took many times the memory; only the month that is reached becomes a row."""
+    plan = jobs.first_period_usage_by_rows(spark, f"{data_dir}/sf0.001", SMALL)._jdf.queryExecution().optimizedPlan().toString()
+    above = plan[: plan.index("Window")]
+    assert "Generate inline(" in above and "Generate" not in plan[len(above) :]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_first_period_by_rows_matches_brute_force(spark, data_dir, folder):
     tables = f"{data_dir}/{folder}"
