@@ -9,17 +9,18 @@ more than its own range, and nothing is gathered on the driver.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from usagelens.llm.sequences import pack, pack_sorted, unpack, unpack_sorted
+from usagelens.llm.sequences import pack, pack_sorted, pack_texts, unpack, unpack_sorted
 
-#: From the documents of a block: its distinct keys, 63 bits wide and ascending, and their counts.
-KeyCounts = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
+#: From the documents of a block: sets of distinct keys, 63 bits wide and ascending, each with its keys' counts.
+#: Keys whose low bits are all zero take less room in a set of their own.
+KeyCounts = Callable[[pa.Table], list[tuple[np.ndarray, np.ndarray]]]
 
 
 def partitions(df: DataFrame) -> int:
@@ -37,6 +38,18 @@ def in_blocks(docs: DataFrame, *others: Column) -> DataFrame:
     return docs.select(*others, "doc_id", "text", block).repartition(partitions(docs), "block")
 
 
+def with_packed_texts(docs: DataFrame) -> DataFrame:
+    """The documents with each text compressed, which takes less room in an exchange than Spark's own compression leaves."""
+
+    def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = {c: pack_texts(batch.column(c)) if c == "text" else batch.column(c) for c in batch.schema.names}
+            yield pa.RecordBatch.from_pydict(columns)
+
+    schema = ", ".join(f"{c} {'binary' if c == 'text' else kind}" for c, kind in docs.dtypes)
+    return docs.mapInArrow(pack_batches, schema)
+
+
 def in_order(table: pa.Table) -> pa.Table:
     """The documents of a block in an order that does not depend on how they arrived."""
     return table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
@@ -70,33 +83,34 @@ def exchange(
 def with_totals(
     blocks: DataFrame, key_counts: KeyCounts, use: Callable[[pa.Table, np.ndarray], pa.Table], schema: str
 ) -> DataFrame:
-    """``use(documents, totals)`` of every block; totals over the corpus belong to the keys of ``key_counts``, in their order."""
+    """``use(documents, totals)`` of every block; totals over the corpus belong to the keys of ``key_counts``, set by set."""
     n = partitions(blocks)
 
     def ask(table: pa.Table) -> pa.Table:
-        keys, counts = key_counts(table)
-        edges = range_edges(keys, n)
-        rows = [(k, a, b) for k, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if b > a]
+        sets = [(keys, counts.astype(np.uint32), range_edges(keys, n)) for keys, counts in key_counts(table)]
+        parts = [k for k in range(n) if any(edges[k + 1] > edges[k] for _, _, edges in sets)]
+        of_part = lambda k: [(keys[e[k] : e[k + 1]], counts[e[k] : e[k + 1]]) for keys, counts, e in sets]
         return pa.table(
             {
-                "asker": pa.array([table["block"][0].as_py()] * len(rows), pa.int32()),
-                "part": pa.array([k for k, _, _ in rows], pa.int32()),
-                "keys": pa.array([pack_sorted(keys[a:b]) for _, a, b in rows], pa.binary()),
-                "counts": pa.array([pack(counts[a:b].astype(np.uint32)) for _, a, b in rows], pa.binary()),
+                "asker": pa.array([table["block"][0].as_py()] * len(parts), pa.int32()),
+                "part": pa.array(parts, pa.int32()),
+                "keys": pa.array([[pack_sorted(keys) for keys, _ in of_part(k)] for k in parts], pa.list_(pa.binary())),
+                "counts": pa.array([[pack(counts) for _, counts in of_part(k)] for k in parts], pa.list_(pa.binary())),
             }
         )
 
     def answer(table: pa.Table) -> pa.Table:
-        keys = [unpack_sorted(x) for x in table["keys"].to_pylist()]
-        counts = np.concatenate([unpack(x, np.uint32) for x in table["counts"].to_pylist()])
-        _, place = np.unique(np.concatenate(keys), return_inverse=True)
+        keys = [[unpack_sorted(x) for x in sets] for sets in table["keys"].to_pylist()]
+        counts = np.concatenate([unpack(x, np.uint32) for sets in table["counts"].to_pylist() for x in sets])
+        _, place = np.unique(np.concatenate([k for sets in keys for k in sets]), return_inverse=True)
         totals = np.bincount(place, weights=counts)[place].astype(np.int64)
-        ends = np.cumsum([len(k) for k in keys])
-        blobs = [pack(totals[b - len(k) : b]) for k, b in zip(keys, ends)]
-        return pa.table({"asker": table["asker"], "part": table["part"], "totals": pa.array(blobs, pa.binary())})
+        ends = iter(np.cumsum([len(k) for sets in keys for k in sets]))
+        blobs = [[pack(totals[b - len(k) : b]) for k, b in zip(sets, ends)] for sets in keys]
+        return pa.table({"asker": table["asker"], "part": table["part"], "totals": pa.array(blobs, pa.list_(pa.binary()))})
 
     def finish(table: pa.Table, answers: pa.Table) -> pa.Table:
-        blobs = answers.sort_by("part")["totals"].to_pylist() if answers.num_rows else []
-        return use(table, np.concatenate([unpack(x, np.int64) for x in blobs]) if blobs else np.zeros(0, np.int64))
+        parts = answers.sort_by("part")["totals"].to_pylist() if answers.num_rows else []
+        totals = [unpack(x, np.int64) for blobs in zip(*parts) for x in blobs]
+        return use(table, np.concatenate(totals) if totals else np.zeros(0, np.int64))
 
-    return exchange(blocks, ask, "keys binary, counts binary", answer, "totals binary", finish, schema)
+    return exchange(blocks, ask, "keys array<binary>, counts array<binary>", answer, "totals array<binary>", finish, schema)

@@ -33,8 +33,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from usagelens.llm.blocks import in_blocks, partitions, range_edges, with_totals
-from usagelens.llm.sequences import pack_sorted, portions, ranges, shingles, text_buffers, unpack_sorted, words_of
+from usagelens.llm.blocks import in_blocks, partitions, range_edges, with_packed_texts, with_totals
+from usagelens.llm.sequences import pack_sorted, portions, ranges, shingles, text_buffers, unpack_sorted, unpack_texts, words_of
 
 #: Symbols before the first and after the last word of a text.
 START, END = np.uint64(0x5354415254), np.uint64(0x454E44)
@@ -115,20 +115,26 @@ def score(docs: DataFrame, in_training: Column, strength: float = 5.0, order: in
             runs.append((ends, keys if width == 1 else keys >> unused << unused))
         return runs
 
-    def key_counts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        tokens = tokens_of(table["text"])
+    def numbered(runs: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The distinct keys of single words, then those of longer runs, each with the places of all runs among them."""
+        sets = [np.concatenate([keys for _, keys in some]) for some in (runs[:1], runs[1:]) if some]
+        return [np.unique(keys, return_inverse=True) for keys in sets]
+
+    def key_counts(table: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+        tokens = tokens_of(unpack_texts(table["text"]))
         runs = runs_of(tokens)
         learn = np.repeat(table["learn"].to_numpy(), tokens.sizes)
-        keys, place = np.unique(np.concatenate([keys for _, keys in runs]), return_inverse=True)
-        return keys, np.bincount(place, weights=np.concatenate([learn[ends] for ends, _ in runs]))
+        learned = np.split(np.concatenate([learn[ends] for ends, _ in runs]), [len(runs[0][0])])
+        return [(keys, np.bincount(place, weights=some)) for (keys, place), some in zip(numbered(runs), learned)]
 
     def use(table: pa.Table, totals: np.ndarray) -> pa.Table:
         if not table.num_rows:
             return pa.table({c: [] for c in ("doc_id", "in_training", "n_tokens", "n_known", "word_score", "score")})
-        tokens = tokens_of(table["text"])
+        tokens = tokens_of(unpack_texts(table["text"]))
         runs = runs_of(tokens)
-        _, asked = np.unique(np.concatenate([keys for _, keys in runs]), return_inverse=True)
-        counts = np.split(totals[asked], np.cumsum([len(ends) for ends, _ in runs[:-1]]))
+        sets = numbered(runs)
+        found = [some[place] for (_, place), some in zip(sets, np.split(totals, [len(sets[0][0])]))]
+        counts = np.split(np.concatenate(found), np.cumsum([len(ends) for ends, _ in runs[:-1]]))
         read = np.ones(len(tokens.symbols), dtype=bool)
         read[tokens.starts] = False
         place = np.flatnonzero(read)
@@ -136,11 +142,11 @@ def score(docs: DataFrame, in_training: Column, strength: float = 5.0, order: in
         known = seen[place]
         alone = (known + 1) / (n_train + n_words + 1)
         chance = alone
-        for (ends, _), found in zip(runs[1:], counts[1:]):
+        for (ends, _), count in zip(runs[1:], counts[1:]):
             # ``seen`` still counts the runs that are one word shorter: the contexts.
             context = seen[place - 1] + strength
             seen = np.zeros(len(read), dtype=np.int64)
-            seen[ends] = found
+            seen[ends] = count
             # The failure arc's share of the shorter context, and the arc of the word where there is one.
             chance = chance * (strength / context) + seen[place] / context
         text = np.repeat(np.arange(table.num_rows), tokens.sizes - 1)
@@ -157,5 +163,6 @@ def score(docs: DataFrame, in_training: Column, strength: float = 5.0, order: in
         )
 
     schema = "doc_id long, in_training boolean, n_tokens long, n_known long, word_score double, score double"
-    scored = with_totals(in_blocks(docs, in_training.alias("learn")), key_counts, use, schema)
+    packed = with_packed_texts(docs.select(in_training.alias("learn"), "doc_id", "text"))
+    scored = with_totals(in_blocks(packed, F.col("learn")), key_counts, use, schema)
     return scored.withColumn("train_tokens", F.lit(n_train).cast("long"))

@@ -65,8 +65,8 @@ def sketches(docs: DataFrame, width: int, similarity: float) -> DataFrame:
     Documents that share nothing of their bottom part carry no set.
     """
 
-    def key_counts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return np.unique(shingle_sets(table["text"], width)[1], return_counts=True)
+    def key_counts(table: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+        return [np.unique(shingle_sets(table["text"], width)[1], return_counts=True)]
 
     def use(table: pa.Table, totals: np.ndarray) -> pa.Table:
         doc, found = shingle_sets(table["text"], width)

@@ -111,8 +111,8 @@ def remove_repeats(docs: DataFrame, width: int = 35, cells: int = CELLS) -> Data
         found = maybe_repeated(hashes, shared.value)
         return at[found], hashes[found]
 
-    def key_counts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return np.unique(candidates(words_of(*text_buffers(table["text"])))[1], return_counts=True)
+    def key_counts(table: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+        return [np.unique(candidates(words_of(*text_buffers(table["text"])))[1], return_counts=True)]
 
     def use(table: pa.Table, totals: np.ndarray) -> pa.Table:
         data, offsets = text_buffers(table["text"])

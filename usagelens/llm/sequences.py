@@ -160,9 +160,34 @@ def unpack(blob: bytes, dtype: type) -> np.ndarray:
 
 
 def pack_sorted(values: np.ndarray) -> bytes:
-    """Ascending 64-bit values as compressed differences."""
-    return pack(np.diff(values, prepend=np.uint64(0)))
+    """Ascending 64-bit values as differences, without the low bits that are zero in all of them.
+
+    The low bytes of differences between hashes are random and stay as they are. The
+    high bytes are compressed, which they do better apart from the others.
+    """
+    used = int(np.bitwise_or.reduce(values))
+    unused = max(0, (used & -used).bit_length() - 1)
+    steps = np.diff(values >> np.uint64(unused), prepend=np.uint64(0))
+    plain = min(7, int(np.median(steps)).bit_length() // 8) if len(steps) else 0
+    planes = np.ascontiguousarray(steps).view(np.uint8).reshape(-1, 8).T
+    high = zstandard.ZstdCompressor(level=1).compress(planes[plain:].tobytes())
+    return bytes([unused, plain]) + high + planes[:plain].tobytes()
 
 
 def unpack_sorted(blob: bytes) -> np.ndarray:
-    return np.cumsum(unpack(blob, np.uint64), dtype=np.uint64)
+    unused, plain = blob[:2]
+    high = np.frombuffer(zstandard.ZstdDecompressor().decompress(memoryview(blob)[2:]), np.uint8).reshape(8 - plain, -1)
+    low = np.frombuffer(blob, np.uint8)[len(blob) - plain * high.shape[1] :].reshape(plain, high.shape[1])
+    steps = np.ascontiguousarray(np.concatenate([low, high]).T).view(np.uint64).ravel()
+    return np.cumsum(steps, dtype=np.uint64) << np.uint64(unused)
+
+
+def pack_texts(column: pa.Array) -> pa.Array:
+    """Each text compressed by itself. Nulls stay null."""
+    compress = zstandard.ZstdCompressor(level=3).compress
+    return pa.array([compress(x.as_buffer()) if x.is_valid else None for x in column], pa.binary())
+
+
+def unpack_texts(column: pa.ChunkedArray) -> pa.Array:
+    decompress = zstandard.ZstdDecompressor().decompress
+    return pa.array([decompress(x.as_buffer()) if x.is_valid else None for x in column], pa.large_binary()).view(pa.large_string())
